@@ -300,3 +300,225 @@ WHERE json_valid(body) AND json_type(body) = 'OBJECT'
   AND json_type(body, '$.country') = 'VARCHAR' AND json_type(body, '$.year_week') = 'VARCHAR'
 GROUP BY 1
 """
+
+
+# DuckDB statements of the record checks, written independently of the Spark
+# code above: DuckDB's JSON functions name each value's type directly.
+def _jt(key: str) -> str:
+    return f"json_type(j, '$.{key}')"
+
+
+def _jtext(key: str) -> str:
+    return f"CASE WHEN {_jt(key)} = 'VARCHAR' THEN j->>'$.{key}' END"
+
+
+def _jint(key: str) -> str:
+    return (
+        f"CASE WHEN {_jt(key)} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j->>'$.{key}' AS INTEGER) "
+        f"WHEN {_jt(key)} = 'VARCHAR' AND regexp_full_match(j->>'$.{key}', '-?[0-9]+') "
+        f"THEN TRY_CAST(j->>'$.{key}' AS INTEGER) END"
+    )
+
+
+def _jdec(key: str) -> str:
+    return (
+        f"CASE WHEN {_jt(key)} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(j->>'$.{key}' AS DECIMAL(28,10)) "
+        f"WHEN {_jt(key)} = 'VARCHAR' AND regexp_full_match(j->>'$.{key}', '-?[0-9]+(\\.[0-9]+)?') "
+        f"THEN TRY_CAST(j->>'$.{key}' AS DECIMAL(28,10)) END"
+    )
+
+
+def _jnumeric(key: str) -> str:
+    return (
+        f"({_jt(key)} IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR ({_jt(key)} = 'VARCHAR' "
+        f"AND regexp_full_match(j->>'$.{key}', '-?[0-9]+(\\.[0-9]+)?')))"
+    )
+
+
+def _has(key: str) -> str:
+    return f"({_jt(key)} IS NOT NULL AND {_jt(key)} <> 'NULL')"
+
+
+def _records_sql(table: str) -> str:
+    return f"""recs AS (
+  SELECT src_file, line_no, landed_at, body,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  FROM (SELECT DISTINCT src_file, line_no, landed_at, body FROM {table})
+)"""
+
+
+_WEEKLY_TYPED = ", ".join(
+    [
+        f"{_jtext('country')} AS country",
+        f"{_jtext('country_code')} AS country_code",
+        f"{_jtext('continent')} AS continent",
+        f"{_jint('population')} AS population",
+        f"{_jtext('indicator')} AS indicator",
+        f"{_jtext('year_week')} AS year_week",
+        f"{_jtext('source')} AS source",
+        f"{_jtext('note')} AS note",
+        f"{_jint('weekly_count')} AS weekly_count",
+        f"{_jdec('rate_14_day')} AS rate_14_day",
+        f"{_jint('cumulative_count')} AS cumulative_count",
+    ]
+)
+
+_WEEKLY_CHECKS = [
+    *[f"CASE WHEN {_jt(k)} IS NULL THEN 'missing_{k}' END"
+      for k in ("country", "continent", "population", "indicator", "year_week", "source", "note")],
+    *[f"CASE WHEN {_has(k)} AND {_jint(k)} IS NULL THEN 'bad_{k}' END"
+      for k in ("population", "weekly_count", "cumulative_count")],
+    f"CASE WHEN {_has('rate_14_day')} AND NOT {_jnumeric('rate_14_day')} THEN 'bad_rate' END",
+    f"CASE WHEN length({_jtext('country_code')}) > 3 THEN 'long_country_code' END",
+    "CASE WHEN " + " OR ".join(f"length({_jtext(k)}) > 255" for k in ("continent", "indicator", "source", "note"))
+    + " THEN 'long_text' END",
+    f"CASE WHEN {_has('year_week')} AND NOT coalesce(regexp_full_match({_jtext('year_week')}, "
+    "'[0-9]{4}-(0[1-9]|[1-4][0-9]|5[0-3])'), false) THEN 'bad_year_week' END",
+]
+
+
+def _reasons_sql(checks: list[str]) -> str:
+    return (
+        "CASE WHEN j IS NULL THEN ['bad_json'] ELSE "
+        f"list_sort(list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL)) END"
+    )
+
+
+WEEKLY_PARSED_SQL = f"""WITH {_records_sql('weekly_feed')},
+parsed AS (
+  SELECT src_file, line_no, landed_at, j IS NOT NULL AS parse_ok, {_WEEKLY_TYPED},
+         {_reasons_sql(_WEEKLY_CHECKS)} AS reasons
+  FROM recs
+)"""
+
+CONFORM_WEEKLY_RECORDS_SQL = f"""{WEEKLY_PARSED_SQL}
+SELECT src_file, line_no, len(reasons) = 0 AS valid, reasons FROM parsed
+"""
+
+_HOSPITAL_TYPED = ", ".join(
+    [
+        f"{_jtext('country')} AS country",
+        f"{_jtext('indicator')} AS indicator",
+        f"CASE WHEN regexp_full_match({_jtext('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN TRY_CAST({_jtext('date')} AS DATE) END AS date",
+        f"{_jtext('year_week')} AS year_week",
+        f"{_jdec('value')} AS value",
+        f"{_jtext('source')} AS source",
+        f"{_jtext('url')} AS url",
+    ]
+)
+
+_HOSPITAL_CHECKS = [
+    *[f"CASE WHEN {_jt(k)} IS NULL THEN 'missing_{k}' END"
+      for k in ("country", "indicator", "date", "year_week", "value", "source")],
+    "CASE WHEN " + " OR ".join(f"({_jt(k)} IS NOT NULL AND {_jt(k)} <> 'VARCHAR')"
+                               for k in ("country", "indicator", "year_week")) + " THEN 'null_key' END",
+    f"CASE WHEN {_has('date')} AND NOT coalesce(regexp_full_match({_jtext('date')}, "
+    f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({_jtext('date')} AS DATE) IS NOT NULL, false) "
+    "THEN 'bad_date' END",
+    f"CASE WHEN {_has('value')} AND NOT {_jnumeric('value')} THEN 'bad_value' END",
+]
+
+HOSPITAL_PARSED_SQL = f"""WITH {_records_sql('hospital_feed')},
+parsed AS (
+  SELECT src_file, line_no, landed_at, j IS NOT NULL AS parse_ok, {_HOSPITAL_TYPED},
+         {_reasons_sql(_HOSPITAL_CHECKS)} AS reasons
+  FROM recs
+)"""
+
+CONFORM_HOSPITAL_RECORDS_SQL = f"""{HOSPITAL_PARSED_SQL}
+SELECT src_file, line_no, len(reasons) = 0 AS valid, reasons FROM parsed
+"""
+
+# Scans keep repeated rows; the oracle checks distinct records, so the test
+# compares the scan after removing exact repeats.
+SCAN_WEEKLY_JSON_DISTINCT_SQL = f"""{WEEKLY_PARSED_SQL}
+SELECT * EXCLUDE (reasons) FROM parsed
+"""
+
+SCAN_HOSPITAL_JSON_DISTINCT_SQL = f"""{HOSPITAL_PARSED_SQL}
+SELECT * EXCLUDE (reasons) FROM parsed
+"""
+
+EXTRACT_RECORD_FIELDS_SQL = f"""WITH {_records_sql('weekly_feed')}
+SELECT src_file, line_no,
+  list_filter([{', '.join(f"CASE WHEN {_jt(k)} IS NULL THEN '{k}' END" for k in
+               ('country', 'continent', 'population', 'indicator', 'year_week', 'source', 'note'))}],
+              lambda x: x IS NOT NULL) AS missing_required,
+  list_filter([{', '.join(f"CASE WHEN {_jt(k)} IS NULL THEN '{k}' END" for k in
+               ('country_code', 'weekly_count', 'rate_14_day', 'cumulative_count'))}],
+              lambda x: x IS NOT NULL) AS absent_optional,
+  list_filter([{', '.join(f"CASE WHEN {_jt(k)} = 'NULL' THEN '{k}' END" for k in
+               ('country', 'continent', 'population', 'indicator', 'year_week', 'source', 'note'))}],
+              lambda x: x IS NOT NULL) AS null_required
+FROM recs WHERE j IS NOT NULL
+"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = f"""WITH {_records_sql('hospital_feed')},
+k AS (SELECT {_jtext('country')} AS country, {_jtext('indicator')} AS indicator,
+             {_jtext('year_week')} AS year_week FROM recs WHERE j IS NOT NULL)
+SELECT country, indicator, year_week, count(*) AS n_records FROM k
+GROUP BY ALL HAVING count(*) > 1 OR country IS NULL OR indicator IS NULL OR year_week IS NULL
+"""
+
+FLAG_EXISTING_KEYS_SQL = f"""WITH {_records_sql('weekly_feed')},
+k AS (SELECT src_file, line_no, {_jtext('country')} AS country, {_jtext('year_week')} AS year_week
+      FROM recs WHERE j IS NOT NULL)
+SELECT src_file, line_no, country, year_week,
+       EXISTS (SELECT 1 FROM case_weeks s WHERE s.country = k.country AND s.year_week = k.year_week) AS exists
+FROM k
+"""
+
+FEED_REVISION_AUDIT_SQL = f"""{WEEKLY_PARSED_SQL}
+SELECT p.src_file, p.line_no, p.country, p.year_week, p.indicator,
+       s.weekly_count AS stored_weekly_count, p.weekly_count AS feed_weekly_count,
+       s.cumulative_count AS stored_cumulative_count, p.cumulative_count AS feed_cumulative_count
+FROM parsed p JOIN case_weeks s
+  ON p.country = s.country AND p.year_week = s.year_week AND p.indicator = s.indicator
+WHERE len(p.reasons) = 0
+  AND (s.weekly_count IS DISTINCT FROM p.weekly_count OR s.cumulative_count IS DISTINCT FROM p.cumulative_count)
+"""
+
+MALFORMED_WEEK_LABELS_SQL = f"""{WEEKLY_PARSED_SQL}
+SELECT year_week, count(*) AS records FROM parsed
+WHERE year_week IS NOT NULL AND NOT regexp_full_match(year_week, '[0-9]{{4}}-(0[1-9]|[1-4][0-9]|5[0-3])')
+GROUP BY year_week
+"""
+
+LATE_FEED_ROWS_SQL = f"""{WEEKLY_PARSED_SQL},
+d AS (
+  SELECT src_file, line_no, landed_at, year_week,
+         TRY_CAST(strptime(regexp_extract(src_file, 'snap-([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS snapshot_date,
+         CAST(make_date(CAST(substr(year_week, 1, 4) AS INT), 1, 4)
+              - CAST(isodow(make_date(CAST(substr(year_week, 1, 4) AS INT), 1, 4)) - 1 AS INT)
+              + 7 * (CAST(substr(year_week, 6, 2) AS INT) - 1) AS DATE) AS week_start
+  FROM parsed WHERE parse_ok AND regexp_full_match(year_week, '[0-9]{{4}}-(0[1-9]|[1-4][0-9]|5[0-3])')
+)
+SELECT * FROM (
+  SELECT src_file, line_no, snapshot_date, year_week,
+         date_diff('day', week_start, snapshot_date) > 56 AS late_week,
+         epoch_us(landed_at) > epoch_us(CAST(snapshot_date AS TIMESTAMP)) + 7 * 86400000000 AS late_file
+  FROM d) WHERE late_week OR late_file
+"""
+
+APPENDED_WEEKLY_SQL = f"""{WEEKLY_PARSED_SQL},
+valid AS (SELECT * EXCLUDE (reasons, parse_ok) FROM parsed WHERE len(reasons) = 0),
+fresh AS (
+  SELECT * FROM valid v WHERE v.country IS NULL OR v.year_week IS NULL OR NOT EXISTS (
+    SELECT 1 FROM case_weeks s WHERE s.country = v.country AND s.year_week = v.year_week)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, year_week ORDER BY landed_at, src_file, line_no) AS rn
+  FROM fresh
+)
+SELECT * EXCLUDE (rn, landed_at) FROM ranked WHERE rn = 1 OR country IS NULL OR year_week IS NULL
+"""
+
+LOAD_RUN_COUNTS_SQL = f"""WITH a AS ({APPENDED_WEEKLY_SQL}),
+c AS ({CONFORM_WEEKLY_RECORDS_SQL})
+SELECT TRY_CAST(strptime(regexp_extract(c.src_file, 'snap-([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS snapshot_date,
+       count(*) AS records, count(*) FILTER (WHERE NOT valid) AS rejected,
+       count(a.src_file) AS appended
+FROM c LEFT JOIN a ON a.src_file = c.src_file AND a.line_no = c.line_no
+GROUP BY 1
+"""
