@@ -41,12 +41,13 @@ def _with_parsed(landing: DataFrame) -> DataFrame:
     return parsed.withColumn(_OBJ, is_object("body", _JSON))
 
 
-def parse_weekly_records(landing: DataFrame) -> DataFrame:
+def parse_weekly_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weekly feed records with the 11 case_weeks fields typed, `parse_ok`, and
     `reasons` (sorted refusal codes, empty when the record is valid).
 
     Integers accept JSON integers and digit strings within the int range, the
     rate accepts numbers and numeric strings, text takes JSON strings as sent.
+    Columns named in `keep` (such as the raw `body`) are passed through.
     """
     df = _with_parsed(landing)
     obj = F.col(_OBJ)
@@ -87,10 +88,11 @@ def parse_weekly_records(landing: DataFrame) -> DataFrame:
         obj.alias("parse_ok"),
         *[F.when(obj, typed[n]).alias(n) for n in names(CASE_WEEKS)],
         _reasons(obj, checks).alias("reasons"),
+        *keep,
     )
 
 
-def parse_hospital_records(landing: DataFrame) -> DataFrame:
+def parse_hospital_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Hospital feed records with the seven icu_weeks fields typed, `parse_ok`,
     and `reasons` (sorted refusal codes, empty when valid).
 
@@ -129,6 +131,7 @@ def parse_hospital_records(landing: DataFrame) -> DataFrame:
         obj.alias("parse_ok"),
         *[F.when(obj, typed[n]).alias(n) for n in names(ICU_WEEKS)],
         _reasons(obj, checks).alias("reasons"),
+        *keep,
     )
 
 
