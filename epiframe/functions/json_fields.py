@@ -4,11 +4,15 @@ Feed records bind JSON keys by name and must tell an absent key from a key
 holding null, and a quoted number from a number. Parsing the body once into a
 VARIANT keeps both distinctions and stays inside the JVM: `schema_of_variant`
 names a value's JSON type and `try_variant_get` casts without failing.
+
+`with_fields` materialises, per key, the value's sub-variant, its JSON type
+and its text (when it is a string) in their own projections, so every check
+and cast afterwards reads plain columns instead of walking the object again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import DECIMAL
@@ -29,15 +33,33 @@ def is_object(body: Column | str, parsed: Column | str) -> Column:
     return parsed.isNotNull() & body.rlike(r"^[ \t\r\n]*\{")
 
 
+def with_fields(df: DataFrame, parsed: str, keys: list[str]) -> DataFrame:
+    """Add `_v_<key>` (the value as a VARIANT; NULL when the key is absent),
+    `_t_<key>` (its JSON type, such as STRING, BIGINT, DECIMAL(3,1), DOUBLE or
+    VOID for null) and `_s_<key>` (its text when it is a JSON string)."""
+    values = df.select("*", *[F.variant_get(parsed, f"$.{k}", "variant").alias(f"_v_{k}") for k in keys])
+    typed = values.select("*", *[F.schema_of_variant(f"_v_{k}").alias(f"_t_{k}") for k in keys])
+    return typed.select(
+        "*",
+        *[
+            F.when(F.col(f"_t_{k}") == "STRING", F.try_variant_get(f"_v_{k}", "$", "string")).alias(f"_s_{k}")
+            for k in keys
+        ],
+    )
+
+
+def field_columns(keys: list[str]) -> list[str]:
+    return [f"_{p}_{k}" for k in keys for p in ("v", "t", "s")]
+
+
 class Field:
-    """One key of a parsed JSON object."""
+    """One key of a parsed JSON object, read from the columns `with_fields` adds."""
 
-    def __init__(self, parsed: Column | str, key: str):
-        self.parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+    def __init__(self, key: str):
         self.key = key
-        self.path = f"$.{key}"
-        self.raw = F.variant_get(self.parsed, self.path, "variant")
-        self.json_type = F.schema_of_variant(self.raw)
+        self.raw = F.col(f"_v_{key}")
+        self.json_type = F.col(f"_t_{key}")
+        self.string = F.col(f"_s_{key}")
 
     @property
     def absent(self) -> Column:
@@ -50,7 +72,7 @@ class Field:
     @property
     def is_null(self) -> Column:
         """Present with the JSON value null."""
-        return F.coalesce(F.is_variant_null(self.raw), F.lit(False))
+        return F.coalesce(self.json_type == "VOID", F.lit(False))
 
     @property
     def has_value(self) -> Column:
@@ -76,24 +98,24 @@ class Field:
 
     def text(self) -> Column:
         """The value if it is a JSON string, exactly as sent; else NULL."""
-        return F.when(self.is_string, F.try_variant_get(self.parsed, self.path, "string"))
+        return self.string
 
     def integer(self, type_name: str = "int") -> Column:
         """A JSON integer, or a string of an optional minus and digits, that fits
         `type_name`; else NULL."""
-        s = self.text()
-        return F.when(
-            self.is_integer, F.try_variant_get(self.parsed, self.path, type_name)
-        ).when(s.rlike(INTEGER_TEXT), s.try_cast(type_name))
+        s = self.string
+        return F.when(self.is_integer, F.try_variant_get(self.raw, "$", type_name)).when(
+            s.rlike(INTEGER_TEXT), s.try_cast(type_name)
+        )
 
     def decimal(self) -> Column:
         """A JSON number, or a string holding a plain decimal number, as
         decimal(28,10); NULL when it is neither or does not fit."""
-        s = self.text()
-        return F.when(
-            self.is_number, F.try_variant_get(self.parsed, self.path, DECIMAL)
-        ).when(s.rlike(DECIMAL_TEXT), s.try_cast(DECIMAL))
+        s = self.string
+        return F.when(self.is_number, F.try_variant_get(self.raw, "$", DECIMAL)).when(
+            s.rlike(DECIMAL_TEXT), s.try_cast(DECIMAL)
+        )
 
     def is_numeric(self) -> Column:
         """A JSON number or a string holding a plain decimal number."""
-        return self.is_number | F.coalesce(self.text().rlike(DECIMAL_TEXT), F.lit(False))
+        return self.is_number | F.coalesce(self.string.rlike(DECIMAL_TEXT), F.lit(False))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import labels_where
 from ..functions import text as txt
 from ..functions import weeks
-from ..functions.json_fields import Field, is_object, parse_body
+from ..functions.json_fields import Field, is_object, parse_body, with_fields
 from ..operators.loading import flag_existing_keys as _flag_existing
 from ..operators.loading import rows_to_append
 from ..schemas import ICU_KEY, RECORD_ID, WEEKLY_KEY, WEEKLY_OPTIONAL, WEEKLY_REQUIRED
@@ -57,19 +58,22 @@ def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     return sheet.parse_decimal_comma(Tables(spark, folder).country_sheet)
 
 
-def _object_records(landing: DataFrame) -> DataFrame:
-    parsed = landing.withColumn("_json", parse_body("body"))
-    return parsed.where(is_object("body", "_json"))
+def _object_records(landing: DataFrame, keys: list[str]) -> DataFrame:
+    """Records whose body is a JSON object, with the per-key field columns."""
+    parsed = feeds.spread(landing).withColumn("_json", parse_body("body"))
+    parsed = parsed.withColumn("_is_object", is_object("body", "_json")).drop("body")
+    fields = with_fields(parsed, "_json", keys).drop("_json")
+    return feeds.fence(fields).where("_is_object")
 
 
 def extract_record_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Per weekly record: required keys absent, optional keys absent, and
     required keys present with a null value, each in key order."""
-    recs = _object_records(Tables(spark, folder).weekly_feed)
-    f = {k: Field("_json", k) for k in WEEKLY_REQUIRED + WEEKLY_OPTIONAL}
+    recs = _object_records(Tables(spark, folder).weekly_feed, WEEKLY_REQUIRED + WEEKLY_OPTIONAL)
+    f = {k: Field(k) for k in WEEKLY_REQUIRED + WEEKLY_OPTIONAL}
 
     def listed(keys, cond):
-        return F.array_compact(F.array(*[F.when(cond(f[k]), F.lit(k)) for k in keys]))
+        return labels_where([(k, cond(f[k])) for k in keys], sort=False)
 
     out = recs.select(
         "src_file",
@@ -78,7 +82,7 @@ def extract_record_fields(spark: SparkSession, folder: str) -> DataFrame:
         listed(WEEKLY_OPTIONAL, lambda x: x.absent).alias("absent_optional"),
         listed(WEEKLY_REQUIRED, lambda x: x.is_null).alias("null_required"),
     )
-    return out.dropDuplicates(RECORD_ID)
+    return out.distinct()
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,10 +90,10 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     record, or with a missing part; NULL parts group together. Counting is a
     grouped aggregate with a map-side phase, so a key repeated many times by
     one hot source is reduced before the shuffle."""
-    recs = _object_records(Tables(spark, folder).hospital_feed)
+    recs = _object_records(Tables(spark, folder).hospital_feed, ICU_KEY)
     keyed = recs.select(
-        "src_file", "line_no", *[Field("_json", k).text().alias(k) for k in ICU_KEY]
-    ).dropDuplicates(RECORD_ID)
+        "src_file", "line_no", *[Field(k).text().alias(k) for k in ICU_KEY]
+    ).distinct()
     counts = keyed.groupBy(*ICU_KEY).agg(F.count(F.lit(1)).alias("n_records"))
     incomplete = F.col("country").isNull() | F.col("indicator").isNull() | F.col("year_week").isNull()
     return counts.where((F.col("n_records") > 1) | incomplete)
@@ -98,9 +102,9 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def flag_existing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed weekly record's (country, year_week) is already stored."""
     t = Tables(spark, folder)
-    recs = _object_records(t.weekly_feed).select(
-        "src_file", "line_no", *[Field("_json", k).text().alias(k) for k in WEEKLY_KEY]
-    ).dropDuplicates(RECORD_ID)
+    recs = _object_records(t.weekly_feed, WEEKLY_KEY).select(
+        "src_file", "line_no", *[Field(k).text().alias(k) for k in WEEKLY_KEY]
+    ).distinct()
     return _flag_existing(recs, t.case_weeks, WEEKLY_KEY).select(
         "src_file", "line_no", "country", "year_week", "exists"
     )
@@ -148,7 +152,7 @@ def late_feed_rows(spark: SparkSession, folder: str, window_days: int = 56, grac
     parsed = feeds.scan_weekly_json(Tables(spark, folder).weekly_feed)
     recs = parsed.where(F.col("parse_ok") & F.col("year_week").rlike(weeks.WEEK_LABEL)).select(
         "src_file", "line_no", "landed_at", "year_week"
-    ).dropDuplicates(RECORD_ID)
+    ).distinct()
     snap = feeds.snapshot_date("src_file")
     start = weeks.parse_iso_week("year_week")
     deadline_us = (F.unix_date(snap).cast("long") + grace_days) * F.lit(86_400_000_000)
@@ -216,7 +220,7 @@ def malformed_week_labels(spark: SparkSession, folder: str) -> DataFrame:
     many records carry each."""
     parsed = feeds.scan_weekly_json(Tables(spark, folder).weekly_feed)
     recs = parsed.where(F.col("year_week").isNotNull()).select("src_file", "line_no", "year_week")
-    recs = recs.dropDuplicates(RECORD_ID)
+    recs = recs.distinct()
     bad = recs.where(~F.col("year_week").rlike(weeks.WEEK_LABEL))
     return bad.groupBy("year_week").agg(F.count(F.lit(1)).alias("records"))
 
@@ -264,14 +268,12 @@ def load_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     the weekly load would append against the stored table as given."""
     t = Tables(spark, folder)
     parsed = feeds.parse_weekly_records(t.weekly_feed)
-    checked = parsed.select("src_file", "line_no", (F.size("reasons") == 0).alias("valid")).dropDuplicates(
-        RECORD_ID
-    )
+    checked = parsed.select("src_file", "line_no", (F.size("reasons") == 0).alias("valid")).distinct()
     read = checked.groupBy(feeds.snapshot_date("src_file").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"),
     )
-    appended = rows_to_append(feeds.valid_records(parsed), t.case_weeks, WEEKLY_KEY)
+    appended = rows_to_append(feeds.valid_records(parsed, distinct=False), t.case_weeks, WEEKLY_KEY)
     per_snap = appended.groupBy(feeds.snapshot_date("src_file").alias("_snap")).agg(
         F.count(F.lit(1)).alias("appended")
     )
@@ -283,8 +285,8 @@ def approx_distinct_countries_per_week(spark: SparkSession, folder: str, rsd: fl
     """Estimated distinct reporting countries per hospital week label
     (HyperLogLog++, relative standard deviation `rsd`; registers merge across
     partitions, so no week's records are gathered)."""
-    recs = _object_records(Tables(spark, folder).hospital_feed).select(
-        Field("_json", "country").text().alias("country"), Field("_json", "year_week").text().alias("year_week")
+    recs = _object_records(Tables(spark, folder).hospital_feed, ["country", "year_week"]).select(
+        Field("country").text().alias("country"), Field("year_week").text().alias("year_week")
     )
     recs = recs.where(F.col("country").isNotNull() & F.col("year_week").isNotNull())
     return recs.groupBy("year_week").agg(

@@ -124,7 +124,7 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
     if quarantine is not None:
         _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"], run_dir, "quarantine")
     ledger, _ = LEDGERS[target]
-    valid = feeds.valid_records(parsed.drop("body"))
+    valid = feeds.valid_records(parsed.drop("body"), distinct=False)
     not_loaded = valid.join(wh.table(ledger).select(*RECORD_ID), RECORD_ID, "left_anti")
     rows = loading.rows_to_append(not_loaded, wh.table(target), keys)
     columns = names(STORED_TABLES[target])

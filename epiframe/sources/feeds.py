@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import Field, is_object, parse_body
+from ..functions import labels_where
+from ..functions.json_fields import Field, field_columns, is_object, parse_body, with_fields
 from ..functions.weeks import WEEK_LABEL, parse_iso_date
 from ..schemas import (
     CASE_WEEKS,
@@ -30,15 +31,33 @@ _OBJ = "_is_object"
 
 def _reasons(is_obj: Column, checks: list[tuple[str, Column]]) -> Column:
     """Sorted reason codes; `bad_json` alone when the body is not an object."""
-    codes = F.array_compact(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
-    )
-    return F.when(~is_obj, F.array(F.lit("bad_json"))).otherwise(F.array_sort(codes))
+    return F.when(~is_obj, F.array(F.lit("bad_json"))).otherwise(labels_where(checks))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    cores (a landing in a single Parquet row group) before CPU-heavy parsing.
+    A large landing already arrives in many splits and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
+def fence(df: DataFrame) -> DataFrame:
+    """Emit each row through a one-element generator.
 
-def _with_parsed(landing: DataFrame) -> DataFrame:
-    parsed = landing.withColumn(_JSON, parse_body("body"))
-    return parsed.withColumn(_OBJ, is_object("body", _JSON))
+    Filters on a generator's output are not pushed below it, so predicates on
+    parsed fields stay after the parse instead of being pushed into the scan,
+    where they would parse every body a second time (and, with `spread`,
+    before the rows are spread over the cores)."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def _with_parsed(landing: DataFrame, keys: list[str]) -> DataFrame:
+    parsed = spread(landing).withColumn(_JSON, parse_body("body"))
+    parsed = parsed.withColumn(_OBJ, is_object("body", _JSON))
+    return with_fields(parsed, _JSON, keys)
 
 
 def parse_weekly_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -49,9 +68,10 @@ def parse_weekly_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> Data
     rate accepts numbers and numeric strings, text takes JSON strings as sent.
     Columns named in `keep` (such as the raw `body`) are passed through.
     """
-    df = _with_parsed(landing)
+    keys = WEEKLY_REQUIRED + WEEKLY_OPTIONAL
+    df = _with_parsed(landing, keys)
     obj = F.col(_OBJ)
-    f = {k: Field(_JSON, k) for k in WEEKLY_REQUIRED + WEEKLY_OPTIONAL}
+    f = {k: Field(k) for k in keys}
     typed = {}
     for name, type_name in CASE_WEEKS:
         if type_name == "string":
@@ -81,14 +101,16 @@ def parse_weekly_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> Data
             f["year_week"].has_value & ~F.coalesce(f["year_week"].text().rlike(WEEK_LABEL), F.lit(False)),
         ),
     ]
-    return df.select(
-        "src_file",
-        "line_no",
-        "landed_at",
-        obj.alias("parse_ok"),
-        *[F.when(obj, typed[n]).alias(n) for n in names(CASE_WEEKS)],
-        _reasons(obj, checks).alias("reasons"),
-        *keep,
+    return fence(
+        df.select(
+            "src_file",
+            "line_no",
+            "landed_at",
+            obj.alias("parse_ok"),
+            *[F.when(obj, typed[n]).alias(n) for n in names(CASE_WEEKS)],
+            _reasons(obj, checks).alias("reasons"),
+            *keep,
+        )
     )
 
 
@@ -101,9 +123,9 @@ def parse_hospital_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> Da
     year_week) that is null, or not text, is refused as `null_key`: the stored
     key must be complete text.
     """
-    df = _with_parsed(landing)
+    df = _with_parsed(landing, names(ICU_WEEKS))
     obj = F.col(_OBJ)
-    f = {k: Field(_JSON, k) for k in names(ICU_WEEKS)}
+    f = {k: Field(k) for k in names(ICU_WEEKS)}
     typed = {
         "country": f["country"].text(),
         "indicator": f["indicator"].text(),
@@ -124,14 +146,16 @@ def parse_hospital_records(landing: DataFrame, keep: tuple[str, ...] = ()) -> Da
         ("bad_date", f["date"].has_value & typed["date"].isNull()),
         ("bad_value", f["value"].has_value & ~f["value"].is_numeric()),
     ]
-    return df.select(
-        "src_file",
-        "line_no",
-        "landed_at",
-        obj.alias("parse_ok"),
-        *[F.when(obj, typed[n]).alias(n) for n in names(ICU_WEEKS)],
-        _reasons(obj, checks).alias("reasons"),
-        *keep,
+    return fence(
+        df.select(
+            "src_file",
+            "line_no",
+            "landed_at",
+            obj.alias("parse_ok"),
+            *[F.when(obj, typed[n]).alias(n) for n in names(ICU_WEEKS)],
+            _reasons(obj, checks).alias("reasons"),
+            *keep,
+        )
     )
 
 
@@ -147,22 +171,24 @@ def scan_hospital_json(landing: DataFrame) -> DataFrame:
 
 
 def distinct_records(parsed: DataFrame) -> DataFrame:
-    """One row per (src_file, line_no); rows equal there are copies, so any
-    survivor will do. Project before calling this: it shuffles what it is given."""
-    return parsed.dropDuplicates(RECORD_ID)
+    """One row per (src_file, line_no). Rows equal there are copies, and every
+    column here is computed from the row alone, so the copies are equal in all
+    columns and a plain `distinct` (a hash aggregate with a map-side phase)
+    removes them. Project before calling this: it shuffles what it is given."""
+    return parsed.distinct()
 
 
 def conform_records(parsed: DataFrame) -> DataFrame:
     """`src_file, line_no, valid, reasons` per distinct record."""
-    checked = parsed.select("src_file", "line_no", F.size("reasons") == 0, "reasons").toDF(
-        "src_file", "line_no", "valid", "reasons"
-    )
+    checked = parsed.select("src_file", "line_no", (F.size("reasons") == 0).alias("valid"), "reasons")
     return distinct_records(checked)
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
-    """Distinct records that a load accepts, without their reasons."""
-    return distinct_records(parsed.where(F.size("reasons") == 0).drop("reasons", "parse_ok"))
+def valid_records(parsed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Records that a load accepts, without their reasons; exact copies removed
+    unless `distinct` is false (a later per-key minimum removes them anyway)."""
+    valid = parsed.where(F.size("reasons") == 0).drop("reasons", "parse_ok")
+    return distinct_records(valid) if distinct else valid
 
 
 def snapshot_date(src_file: Column | str) -> Column:
