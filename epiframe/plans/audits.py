@@ -524,3 +524,42 @@ SELECT TRY_CAST(strptime(regexp_extract(c.src_file, 'snap-([0-9]{{8}})', 1), '%Y
 FROM c LEFT JOIN a ON a.src_file = c.src_file AND a.line_no = c.line_no
 GROUP BY 1
 """
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}, ' ') = '' OR {c} IN ('NA', 'n/a'))"
+
+
+def _whole(c: str) -> str:
+    return f"CASE WHEN NOT {_blank(c)} AND regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+
+def _plain(c: str, text: str | None = None) -> str:
+    t = text or c
+    return (f"CASE WHEN NOT {_blank(c)} AND regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(28,10)) END")
+
+
+def _comma(c: str) -> str:
+    return _plain(c, f"replace({c}, ',', '.')")
+
+
+_SHEET_NUMBERS = [
+    ("population", _whole), ("area_sq_mi", _whole),
+    *[(c, _comma) for c in ("pop_density_per_sq_mi", "coastline_ratio", "net_migration", "infant_mortality")],
+    ("gdp_per_capita", _plain),
+    *[(c, _comma) for c in ("literacy", "phones_per_1000", "arable", "crops", "other", "climate", "birthrate",
+                            "deathrate", "agriculture", "industry", "service")],
+]
+
+SHEET_CONVERTED_SQL = f"""WITH converted AS (
+  SELECT sheet_file, line_no, country, region,
+         {', '.join(f'{fn(c)} AS {c}' for c, fn in _SHEET_NUMBERS)},
+         list_sort(list_filter([{', '.join(f"CASE WHEN NOT {_blank(c)} AND {fn(c)} IS NULL THEN 'bad_{c}' END"
+                                           for c, fn in _SHEET_NUMBERS)}], lambda x: x IS NOT NULL)) AS reasons
+  FROM country_sheet
+)"""
+
+CONFORM_COUNTRY_SHEET_SQL = f"""{SHEET_CONVERTED_SQL}
+SELECT sheet_file, line_no, len(reasons) = 0 AS valid, reasons FROM converted
+"""

@@ -272,3 +272,55 @@ def register_combined_view(spark: SparkSession, folder: str, name: str = "combin
         """
     )
     return spark.table(name)
+
+
+# DuckDB statements of what the loads append, for checking them.
+APPENDED_HOSPITAL_SQL = """WITH recs AS (
+  SELECT DISTINCT src_file, line_no, landed_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  FROM hospital_feed
+), parsed AS (
+  SELECT src_file, line_no, landed_at, j,
+         CASE WHEN json_type(j, '$.country') = 'VARCHAR' THEN j->>'$.country' END AS country,
+         CASE WHEN json_type(j, '$.indicator') = 'VARCHAR' THEN j->>'$.indicator' END AS indicator,
+         CASE WHEN json_type(j, '$.date') = 'VARCHAR' AND regexp_full_match(j->>'$.date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(j->>'$.date' AS DATE) END AS date,
+         CASE WHEN json_type(j, '$.year_week') = 'VARCHAR' THEN j->>'$.year_week' END AS year_week,
+         CASE WHEN json_type(j, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(j->>'$.value' AS DECIMAL(28,10))
+              WHEN json_type(j, '$.value') = 'VARCHAR' AND regexp_full_match(j->>'$.value', '-?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(j->>'$.value' AS DECIMAL(28,10)) END AS value,
+         CASE WHEN json_type(j, '$.source') = 'VARCHAR' THEN j->>'$.source' END AS source,
+         CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN j->>'$.url' END AS url,
+         j IS NOT NULL
+           AND json_type(j, '$.country') = 'VARCHAR' AND json_type(j, '$.indicator') = 'VARCHAR'
+           AND json_type(j, '$.year_week') = 'VARCHAR'
+           AND json_type(j, '$.date') IS NOT NULL AND json_type(j, '$.value') IS NOT NULL
+           AND json_type(j, '$.source') IS NOT NULL AS complete
+  FROM recs
+), valid AS (
+  SELECT * FROM parsed WHERE complete
+    AND (json_type(j, '$.date') = 'NULL' OR date IS NOT NULL)
+    AND (json_type(j, '$.value') = 'NULL' OR json_type(j, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR
+         (json_type(j, '$.value') = 'VARCHAR' AND regexp_full_match(j->>'$.value', '-?[0-9]+(\\.[0-9]+)?')))
+), fresh AS (
+  SELECT * FROM valid v WHERE NOT EXISTS (
+    SELECT 1 FROM icu_weeks s WHERE s.country = v.country AND s.indicator = v.indicator AND s.year_week = v.year_week)
+)
+SELECT src_file, line_no, country, indicator, date, year_week, value, source, url FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, indicator, year_week ORDER BY landed_at, src_file, line_no) AS rn
+  FROM fresh) WHERE rn = 1
+"""
+
+
+def _appended_countries_sql() -> str:
+    from .audits import SHEET_CONVERTED_SQL
+
+    columns = ", ".join(names(COUNTRY_PROFILES))
+    return f"""{SHEET_CONVERTED_SQL}
+SELECT sheet_file, line_no, {columns} FROM converted c
+WHERE len(reasons) = 0 AND (c.country IS NULL OR c.country NOT IN (
+  SELECT country FROM country_profiles WHERE country IS NOT NULL))
+"""
+
+
+APPENDED_COUNTRIES_SQL = _appended_countries_sql()
