@@ -476,8 +476,18 @@ SELECT country, weekly_count AS latest_number_of_cases, rate_14_day AS {RATE_14_
 def filter_week_of_date(spark: SparkSession, folder: str, date: str = REPORT_DATE,
                         calendar_year: bool = False) -> DataFrame:
     """Weekly rows of the ISO week containing `date`, compared on the bare
-    column so the predicate is pushed to the scan."""
-    return Tables(spark, folder).case_weeks.where(F.col("year_week") == week_label_of(date, calendar_year))
+    column so the predicate is pushed to the scan.
+
+    `calendar_year=True` instead matches the calendar year and ISO week of each
+    row's Monday against those of `date`, which misses or misplaces the weeks
+    around New Year; it reproduces filters written that way and cannot be
+    pushed to the scan."""
+    facts = Tables(spark, folder).case_weeks
+    if not calendar_year:
+        return facts.where(F.col("year_week") == week_label_of(date))
+    monday = parse_iso_week("year_week")
+    day = F.to_date(F.lit(date))
+    return facts.where((F.year(monday) == F.year(day)) & (F.weekofyear(monday) == F.weekofyear(day)))
 
 
 FILTER_WEEK_OF_DATE_SQL = """
