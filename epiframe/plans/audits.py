@@ -273,7 +273,7 @@ def load_run_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"),
     )
-    appended = rows_to_append(feeds.valid_records(parsed, distinct=False), t.case_weeks, WEEKLY_KEY)
+    appended = rows_to_append(feeds.valid_records(parsed, distinct=False), t.case_weeks, WEEKLY_KEY, narrow_by=None)
     per_snap = appended.groupBy(feeds.snapshot_date("src_file").alias("_snap")).agg(
         F.count(F.lit(1)).alias("appended")
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +87,13 @@ def create_stored_tables(spark: SparkSession, database: str, location: str) -> D
     return loading.table_columns(spark, [wh.name(t) for t in STORED_TABLES])
 
 
-def _insert_new(wh: Warehouse, rows: DataFrame, table: str, keys: list[str], run_dir: str, step: str) -> DataFrame:
-    """Append the rows whose `keys` the table does not hold yet; returns them as written."""
-    fresh = rows.join(wh.table(table).select(*keys), keys, "left_anti")
-    path = f"{run_dir}/{step}"
-    fresh.write.mode("overwrite").parquet(path)
-    written = wh.spark.read.parquet(path)
-    written.select(*wh.table(table).columns).write.insertInto(wh.name(table))
-    return written
+def _insert_new(wh: Warehouse, rows: DataFrame, table: str, keys: list[str]) -> None:
+    """Append the rows whose `keys` the table does not hold yet, in one job: the
+    table's files are listed when the job is planned, so the anti join reads
+    the table as it was before this append."""
+    target = wh.table(table)
+    fresh = rows.join(target.select(*keys), keys, "left_anti")
+    fresh.select(*target.columns).write.insertInto(wh.name(table))
 
 
 def quarantine_weekly(parsed: DataFrame) -> DataFrame:
@@ -118,11 +118,20 @@ def quarantine_sheet(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_once(parsed: DataFrame) -> DataFrame:
+    """Keep a batch's parsed records for the length of one load, so the
+    quarantine and the append read them without parsing the bodies again.
+    The raw body is kept only for refused records, the only ones that need it;
+    lost blocks are recomputed from the landing."""
+    slim = parsed.withColumn("body", F.when(F.size("reasons") > 0, F.col("body")))
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], run_dir: str,
                load_id: str, quarantine: DataFrame | None) -> DataFrame:
     spark = wh.spark
     if quarantine is not None:
-        _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"], run_dir, "quarantine")
+        _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"])
     ledger, _ = LEDGERS[target]
     valid = feeds.valid_records(parsed.drop("body"), distinct=False)
     not_loaded = valid.join(wh.table(ledger).select(*RECORD_ID), RECORD_ID, "left_anti")
@@ -143,9 +152,12 @@ def load_weekly(wh: Warehouse, landing: DataFrame, run_dir: str, load_id: str |
     order to case_weeks; invalid records go to the quarantine table. Returns the
     appended rows with their src_file and line_no."""
     wh.ensure_stored("case_weeks")
-    parsed = feeds.parse_weekly_records(landing, keep=("body",))
-    q = quarantine_weekly(parsed) if quarantine else None
-    return _load_feed(wh, parsed, "case_weeks", WEEKLY_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+    parsed = _parsed_once(feeds.parse_weekly_records(landing, keep=("body",)))
+    try:
+        q = quarantine_weekly(parsed) if quarantine else None
+        return _load_feed(wh, parsed, "case_weeks", WEEKLY_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+    finally:
+        parsed.unpersist()
 
 
 def load_hospital_records(wh: Warehouse, landing: DataFrame, run_dir: str, load_id: str | None = None,
@@ -154,9 +166,12 @@ def load_hospital_records(wh: Warehouse, landing: DataFrame, run_dir: str, load_
     year_week) in feed order into icu_weeks, never a sum or mean of a week's
     days; the stored key stays unique and complete."""
     wh.ensure_stored("icu_weeks")
-    parsed = feeds.parse_hospital_records(landing, keep=("body",))
-    q = quarantine_hospital(parsed) if quarantine else None
-    return _load_feed(wh, parsed, "icu_weeks", ICU_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+    parsed = _parsed_once(feeds.parse_hospital_records(landing, keep=("body",)))
+    try:
+        q = quarantine_hospital(parsed) if quarantine else None
+        return _load_feed(wh, parsed, "icu_weeks", ICU_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+    finally:
+        parsed.unpersist()
 
 
 def load_countries(wh: Warehouse, sheet_lines: DataFrame, run_dir: str, load_id: str | None = None,
@@ -167,8 +182,7 @@ def load_countries(wh: Warehouse, sheet_lines: DataFrame, run_dir: str, load_id:
     wh.ensure_stored("country_profiles")
     parsed = sheet.parse_country_sheet(sheet_lines, keep_raw=True)
     if quarantine:
-        _insert_new(wh, quarantine_sheet(parsed), QUARANTINE, ["feed", "src_file", "line_no"], run_dir,
-                    "quarantine_sheet")
+        _insert_new(wh, quarantine_sheet(parsed), QUARANTINE, ["feed", "src_file", "line_no"])
     ledger, _ = LEDGERS["country_profiles"]
     valid = parsed.where(F.size("reasons") == 0).drop("reasons", "raw")
     not_loaded = valid.join(wh.table(ledger).select("sheet_file", "line_no"), ["sheet_file", "line_no"], "left_anti")
