@@ -5,6 +5,7 @@ import pytest
 
 from epiframe.plans import analytics as A
 from epiframe.plans import audits as U
+from epiframe.plans import coverage as C
 from epiframe.plans import hospital as H
 from epiframe.plans import report as R
 
@@ -57,6 +58,9 @@ CASES = [
     (U.unmatched_country_names, U.UNMATCHED_COUNTRY_NAMES_SQL),
     (U.country_name_variants, U.COUNTRY_NAME_VARIANTS_SQL),
     (U.missing_weeks_per_country, U.MISSING_WEEKS_PER_COUNTRY_SQL),
+    (C.cumulative_count_consistency, C.CUMULATIVE_COUNT_CONSISTENCY_SQL),
+    (C.hospital_case_week_coverage, C.HOSPITAL_CASE_WEEK_COVERAGE_SQL),
+    (C.icu_occupancy_by_region_week, C.ICU_OCCUPANCY_BY_REGION_WEEK_SQL),
 ]
 
 # Queries whose results hold floating-point statistics are compared with a
