@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -46,13 +47,34 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
 
 def _running():
-    from pyspark.sql import Window
-
     # One row per partition of the sorted data: a single-task window is bounded
     # by the partition count, not by the data.
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def rank_within_groups(df: DataFrame, group: str, value: str, name: str = "rank_desc") -> DataFrame:
+    """`rank()` of `value` descending within each `group` (1 + the number of
+    rows of the group with a strictly greater value), without putting a whole
+    group into one task.
+
+    The rows are range-partitioned on (group, value descending), so a group
+    may span several partitions but equal values never do. Each row's rank
+    within its (partition, group) slice is a window over that slice, which is
+    bounded by the partition size; adding the sizes of the group's slices in
+    earlier partitions (one small row per slice) gives the rank in the group.
+    """
+    order = [F.col(group), F.desc(value)]
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_part", group).orderBy(F.desc(value)))
+    )
+    slices = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, ["_part", group])
+    return ranked.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
+
+
 def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """For each group of `keys`, the row that sorts first by `order` (ascending
     columns; negate or wrap values for other directions). Ties beyond `order`

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions import numbers as num
 from ..functions import text as txt
@@ -20,7 +19,7 @@ from ..operators.aggregates import duplicate_keys as _duplicate_keys
 from ..operators.aggregates import ratio_of_sums as _ratio_of_sums
 from ..operators.joins import join_trimmed, latest_non_null_per_key as _latest_rows, latest_week_per_key
 from ..operators.ranking import top_k as _top_k
-from ..operators.ranking import with_position
+from ..operators.ranking import rank_within_groups, with_position
 from ..schemas import COUNTRY_PROFILES, names
 from ..tables import Tables
 
@@ -244,11 +243,8 @@ def _known_rates(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_rate_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Every week's countries ranked by cumulative cases per 100,000; rank 1 is
     the highest and ties share a rank."""
-    pairs = _known_rates(spark, folder)
-    w = Window.partitionBy("year_week").orderBy(F.desc("cases_per_100000"))
-    return pairs.select(
-        "year_week", "country", "cases_per_100000", F.rank().over(w).cast("bigint").alias("rank_desc")
-    )
+    pairs = _known_rates(spark, folder).select("year_week", "country", "cases_per_100000")
+    return rank_within_groups(pairs, "year_week", "cases_per_100000", "rank_desc")
 
 
 _RATE_PAIRS_SQL = """

@@ -12,6 +12,7 @@ compares against is the table as it was before the run.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,12 +88,20 @@ def create_stored_tables(spark: SparkSession, database: str, location: str) -> D
     return loading.table_columns(spark, [wh.name(t) for t in STORED_TABLES])
 
 
+def _not_in(rows: DataFrame, table: DataFrame, keys: list[str], narrow_by: str) -> DataFrame:
+    """`rows` whose `keys` the table does not hold. The table is first cut to
+    the `narrow_by` values (source files) present in `rows`, so the anti join
+    reads this batch's share of an ever-growing log, not all of it."""
+    relevant = table.select(*keys).join(rows.select(narrow_by).distinct(), narrow_by, "left_semi")
+    return rows.join(relevant, keys, "left_anti")
+
+
 def _insert_new(wh: Warehouse, rows: DataFrame, table: str, keys: list[str]) -> None:
     """Append the rows whose `keys` the table does not hold yet, in one job: the
     table's files are listed when the job is planned, so the anti join reads
     the table as it was before this append."""
     target = wh.table(table)
-    fresh = rows.join(target.select(*keys), keys, "left_anti")
+    fresh = _not_in(rows, target, keys, "src_file")
     fresh.select(*target.columns).write.insertInto(wh.name(table))
 
 
@@ -134,8 +143,11 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
         _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"])
     ledger, _ = LEDGERS[target]
     valid = feeds.valid_records(parsed.drop("body"), distinct=False)
-    not_loaded = valid.join(wh.table(ledger).select(*RECORD_ID), RECORD_ID, "left_anti")
-    rows = loading.rows_to_append(not_loaded, wh.table(target), keys)
+    # A record with a complete key that an earlier run loaded is excluded by the
+    # stored keys; only records with a NULL key part need the ledger.
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    unkeyed = _not_in(valid.where(~complete), wh.table(ledger), RECORD_ID, "src_file")
+    rows = loading.rows_to_append(valid.where(complete).unionByName(unkeyed), wh.table(target), keys)
     columns = names(STORED_TABLES[target])
     out = rows.select(*RECORD_ID, *columns, F.lit(load_id).alias("load_id"))
     path = f"{run_dir}/appended"
@@ -185,7 +197,10 @@ def load_countries(wh: Warehouse, sheet_lines: DataFrame, run_dir: str, load_id:
         _insert_new(wh, quarantine_sheet(parsed), QUARANTINE, ["feed", "src_file", "line_no"])
     ledger, _ = LEDGERS["country_profiles"]
     valid = parsed.where(F.size("reasons") == 0).drop("reasons", "raw")
-    not_loaded = valid.join(wh.table(ledger).select("sheet_file", "line_no"), ["sheet_file", "line_no"], "left_anti")
+    named = valid.where(F.col("country").isNotNull())
+    unnamed = _not_in(valid.where(F.col("country").isNull()), wh.table(ledger), ["sheet_file", "line_no"],
+                      "sheet_file")
+    not_loaded = named.unionByName(unnamed)
     stored_names = wh.table("country_profiles").select("country").where(F.col("country").isNotNull())
     new = not_loaded.join(stored_names, "country", "left_anti").select(
         "sheet_file", "line_no", *names(COUNTRY_PROFILES), F.lit(load_id or uuid.uuid4().hex).alias("load_id")

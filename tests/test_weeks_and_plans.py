@@ -137,3 +137,21 @@ def test_positions_follow_the_order(spark, values, parts):
     want = sorted(enumerate(values), key=lambda t: (t[1] is not None, -(t[1] or 0), t[0]))
     assert [(r.position, r.i) for r in sorted(got, key=lambda r: r.position)] == [
         (p + 1, i) for p, (i, _) in enumerate(want)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["w1", "w2", "w3"]), st.integers(0, 4)), max_size=40),
+    parts=st.integers(1, 6),
+)
+def test_group_ranks_match_brute_force(spark, rows, parts):
+    from epiframe.operators.ranking import rank_within_groups
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        df = spark.createDataFrame([(g, float(v), i) for i, (g, v) in enumerate(rows)], "g string, v double, i int")
+        got = {r.i: r.rank_desc for r in rank_within_groups(df, "g", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {i: 1 + sum(1 for g2, v2 in rows if g2 == g and v2 > v) for i, (g, v) in enumerate(rows)}
+    assert got == want
