@@ -109,18 +109,20 @@ records = st.lists(
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=records, parts=st.integers(1, 5))
 def test_first_per_key_matches_brute_force(spark, rows, parts):
-    data = [(k, w, f"f{f}", i, v, n) for n, (k, w, f, i, v) in enumerate(rows)]
+    # A record id (src_file, line_no) names one record; repeated rows are exact copies.
+    records_ = [(k, w, f"f{f}", n, v, n) for n, (k, w, f, _, v) in enumerate(rows)]
+    data = records_ + records_[: len(records_) // 3]
     df = spark.createDataFrame(data, "country string, week string, src_file string, line_no int, v int, n int")
     got = first_in_feed_order(df.repartition(parts), ["country", "week"], ["src_file", "line_no", "n"])
     want = []
-    for key in {(r[0], r[1]) for r in data if r[0] is not None}:
-        want.append(min((r for r in data if (r[0], r[1]) == key), key=lambda r: (r[2], r[3], r[5])))
-    want += [r for r in data if r[0] is None]
+    for key in {(r[0], r[1]) for r in records_ if r[0] is not None}:
+        want.append(min((r for r in records_ if (r[0], r[1]) == key), key=lambda r: (r[2], r[3], r[5])))
+    want += [r for r in records_ if r[0] is None]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
     best = argmax_row_per_group(df.repartition(parts), ["country"], "v", "n")
     want_best = {}
-    for r in data:
+    for r in records_:
         if r[4] is None:
             continue
         cur = want_best.get(r[0])
