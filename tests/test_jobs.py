@@ -182,3 +182,21 @@ def test_view_equals_combined_view(spark, odd):
     view = jobs.register_combined_view(spark, odd)
     assert view.columns == analytics.combined_view(spark, odd).columns
     assert Counter(rows_of_spark(view)) == Counter(rows_of_spark(analytics.combined_view(spark, odd)))
+
+
+def test_split_landing_files_keep_exact_line_numbers(spark, sf001, tmp_path):
+    from epiframe.sources.landing import read_landing
+
+    feed = Tables(spark, sf001).weekly_feed
+    root = str(tmp_path / "landing")
+    land(feed, root)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = read_landing(spark, root)
+        assert back.rdd.getNumPartitions() >= 1
+        got = Counter(rows_of_spark(back.select("src_file", "line_no", "body")))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = Counter(rows_of_spark(feed.dropDuplicates(["src_file", "line_no"]).select("src_file", "line_no", "body")))
+    assert got == want
