@@ -55,24 +55,32 @@ def _running():
 def rank_within_groups(df: DataFrame, group: str, value: str, name: str = "rank_desc") -> DataFrame:
     """`rank()` of `value` descending within each `group` (1 + the number of
     rows of the group with a strictly greater value), without putting a whole
-    group into one task.
-
-    The rows are range-partitioned on (group, value descending), so a group
-    may span several partitions but equal values never do. Each row's rank
-    within its (partition, group) slice is a window over that slice, which is
-    bounded by the partition size; adding the sizes of the group's slices in
-    earlier partitions (one small row per slice) gives the rank in the group.
+    group, or a pile of equal rows, into one task.
+
+    Equal (group, value) rows are first counted (combined map-side), so
+    repeated rows cost one row each. The distinct pairs are range-partitioned
+    on (group, value descending): a group may span several partitions. Within
+    a (partition, group) slice the rows with greater values are a running sum
+    of counts, a window bounded by the partition size; the counts of the
+    group's slices in earlier partitions (one small row per slice) complete
+    the rank, which is joined back to the rows on (group, value).
     """
-    order = [F.col(group), F.desc(value)]
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_part", group).orderBy(F.desc(value)))
-    )
-    slices = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(F.col(group), F.desc(value)).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part", group).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    slices = ranged.groupBy("_part", group).agg(F.sum("_n").alias("_slice"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    ranked = local.join(offsets, ["_part", group])
-    return ranked.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
+    offsets = slices.select("_part", group, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"))
+    ranks = local.join(offsets, ["_part", group]).select(
+        F.col(group).alias("_r_group"),
+        F.col(value).alias("_r_value"),
+        (F.col("_offset") + F.col("_before") + 1).cast("bigint").alias(name),
+    )
+    joined = df.join(
+        ranks, df[group].eqNullSafe(ranks["_r_group"]) & df[value].eqNullSafe(ranks["_r_value"]), "inner"
+    )
+    return joined.select(*df.columns, name)
 
 
 def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
