@@ -200,3 +200,21 @@ def test_split_landing_files_keep_exact_line_numbers(spark, sf001, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = Counter(rows_of_spark(feed.dropDuplicates(["src_file", "line_no"]).select("src_file", "line_no", "body")))
     assert got == want
+
+
+def test_country_csv_files_read_by_position_with_line_numbers(spark, odd, tmp_path):
+    from epiframe.sources.sheet import SHEET_COLUMNS, read_country_csv
+
+    lines = Tables(spark, odd).country_sheet.where("sheet_file IS NOT NULL").orderBy("sheet_file", "line_no")
+    first = lines.select("sheet_file").first()[0]
+    one = lines.where(F.col("sheet_file") == first).orderBy("line_no")
+    cells = one.select(*[F.coalesce(F.col(c), F.lit("")).alias(f"Header {i}") for i, c in enumerate(SHEET_COLUMNS)])
+    out = str(tmp_path / "sheet_csv")
+    cells.coalesce(1).write.options(
+        header=True, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(out)
+    back = read_country_csv(spark, out)
+    got = [tuple(r)[1:] for r in back.orderBy("line_no").collect()]
+    want_values = [tuple("" if v is None else v for v in r) for r in one.select(*SHEET_COLUMNS).collect()]
+    assert [g[0] for g in got] == list(range(2, len(want_values) + 2))
+    assert [g[1:] for g in got] == want_values
