@@ -48,10 +48,6 @@ def with_fields(df: DataFrame, parsed: str, keys: list[str]) -> DataFrame:
     )
 
 
-def field_columns(keys: list[str]) -> list[str]:
-    return [f"_{p}_{k}" for k in keys for p in ("v", "t", "s")]
-
-
 class Field:
     """One key of a parsed JSON object, read from the columns `with_fields` adds."""
 

@@ -18,7 +18,7 @@ from ..functions import weeks
 from ..functions.json_fields import Field, is_object, parse_body, with_fields
 from ..operators.loading import flag_existing_keys as _flag_existing
 from ..operators.loading import rows_to_append
-from ..schemas import ICU_KEY, RECORD_ID, WEEKLY_KEY, WEEKLY_OPTIONAL, WEEKLY_REQUIRED
+from ..schemas import ICU_KEY, WEEKLY_KEY, WEEKLY_OPTIONAL, WEEKLY_REQUIRED
 from ..sources import feeds, sheet
 from ..tables import Tables
 
@@ -294,7 +294,7 @@ def approx_distinct_countries_per_week(spark: SparkSession, folder: str, rsd: fl
     )
 
 
-# Exact distinct counts, the reference the estimates are judged against.
+# Exact distinct counts, against which the estimates are checked.
 EXACT_DISTINCT_COUNTRIES_PER_WEEK_SQL = """
 SELECT body->>'year_week' AS year_week, count(DISTINCT body->>'country')::DOUBLE AS countries_estimate
 FROM hospital_feed
