@@ -218,3 +218,34 @@ def test_country_csv_files_read_by_position_with_line_numbers(spark, odd, tmp_pa
     want_values = [tuple("" if v is None else v for v in r) for r in one.select(*SHEET_COLUMNS).collect()]
     assert [g[0] for g in got] == list(range(2, len(want_values) + 2))
     assert [g[1:] for g in got] == want_values
+
+
+def test_json_array_files_read_in_order(spark, tiny, tmp_path):
+    import json
+    import os
+
+    from epiframe.sources.feeds import scan_weekly_json
+    from epiframe.sources.landing import read_landing_arrays
+
+    feed = Tables(spark, tiny).weekly_feed.dropDuplicates(["src_file", "line_no"])
+    files = {}
+    for r in feed.where("body LIKE '{%}'").orderBy("src_file", "line_no").collect():
+        files.setdefault(r.src_file, []).append(r.body)
+    root = tmp_path / "arrays"
+    for name, bodies in list(files.items())[:3]:
+        path = root / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text("[\n" + ",\n".join(bodies) + "\n]\n", encoding="utf-8")
+    back = read_landing_arrays(spark, str(root))
+    got = scan_weekly_json(back).drop("landed_at", "line_no")
+    first_three = list(files)[:3]
+    want = scan_weekly_json(feed.where(F.col("src_file").isin(first_three)).where("body LIKE '{%}'"))
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(want.drop("landed_at", "line_no")))
+    want_bodies = [b for bodies in list(files.values())[:3] for b in bodies]
+    positions = [r.line_no for r in back.where(back.src_file == list(files)[0]).orderBy("line_no").collect()]
+    assert positions == list(range(len(files[list(files)[0]])))
+    for body in want_bodies[:5]:
+        assert json.loads(body)
+    (root / "broken.json").write_text('[{"country": "A"', encoding="utf-8")
+    with pytest.raises(Exception):
+        read_landing_arrays(spark, str(root)).count()
