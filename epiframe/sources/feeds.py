@@ -36,7 +36,11 @@ def _reasons(is_obj: Column, checks: list[tuple[str, Column]]) -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the cluster has
     cores (a landing in a single Parquet row group) before CPU-heavy parsing.
-    A large landing already arrives in many splits and is left alone."""
+
+    Spark already cuts file splits toward the default parallelism, down to
+    `spark.sql.files.openCostInBytes` (4 MB) per split, so a scan reports fewer
+    splits than cores only when its input is smaller than cores x 4 MB. Only
+    such small inputs are shuffled here; a large landing is left as split."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
