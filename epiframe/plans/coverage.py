@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import numbers as num
 from ..functions import text as txt
@@ -145,3 +146,90 @@ FROM h JOIN country_profiles d ON h.name = trim(d.country, ' ')
 WHERE h.year_week IS NOT NULL
 GROUP BY h.year_week, d.region
 """
+
+
+def weekly_feed_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """For each landed snapshot and the snapshot before it, the (country,
+    year_week, indicator) keys whose weekly or cumulative count changed,
+    comparing NULL-safely: how much each snapshot revises what the previous
+    one sent. A snapshot's value for a key is its first valid record in feed
+    order.
+
+    Per-snapshot firsts are a grouped minimum (map-side combined); the list of
+    snapshots, one row each, is small and gives each snapshot its predecessor;
+    the comparison is an equi-join on snapshot and key.
+    """
+    from ..operators.ranking import first_per_group
+    from ..sources import feeds
+
+    parsed = feeds.parse_weekly_records(Tables(spark, folder).weekly_feed)
+    valid = feeds.valid_records(parsed, distinct=False).withColumn(
+        "snapshot_date", feeds.snapshot_date("src_file")
+    )
+    keys = ["snapshot_date", "country", "year_week", "indicator"]
+    keyed = valid.where(
+        F.col("snapshot_date").isNotNull() & F.col("country").isNotNull()
+        & F.col("year_week").isNotNull() & F.col("indicator").isNotNull()
+    ).select(*keys, "landed_at", "src_file", "line_no", "weekly_count", "cumulative_count")
+    firsts = first_per_group(keyed, keys, [F.col("landed_at"), F.col("src_file"), F.col("line_no")])
+    snapshots = keyed.select("snapshot_date").distinct()
+    # One row per snapshot: ordering them in one task is bounded by the number
+    # of snapshots, not by the records.
+    previous = snapshots.select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("previous_snapshot_date"),
+    ).where(F.col("previous_snapshot_date").isNotNull())
+    cur = firsts.join(F.broadcast(previous), "snapshot_date")
+    prev = firsts.select(
+        F.col("snapshot_date").alias("_p_snapshot"),
+        F.col("country").alias("_p_country"),
+        F.col("year_week").alias("_p_week"),
+        F.col("indicator").alias("_p_indicator"),
+        F.col("weekly_count").alias("previous_weekly_count"),
+        F.col("cumulative_count").alias("previous_cumulative_count"),
+    )
+    pairs = cur.join(
+        prev,
+        (F.col("previous_snapshot_date") == F.col("_p_snapshot"))
+        & (F.col("country") == F.col("_p_country"))
+        & (F.col("year_week") == F.col("_p_week"))
+        & (F.col("indicator") == F.col("_p_indicator")),
+    )
+    changed = ~F.col("weekly_count").eqNullSafe(F.col("previous_weekly_count")) | ~F.col(
+        "cumulative_count"
+    ).eqNullSafe(F.col("previous_cumulative_count"))
+    return pairs.where(changed).select(
+        "snapshot_date", "previous_snapshot_date", "country", "year_week", "indicator",
+        "previous_weekly_count", "weekly_count", "previous_cumulative_count", "cumulative_count",
+    )
+
+
+def _snapshot_diff_sql() -> str:
+    from .audits import WEEKLY_PARSED_SQL
+
+    return f"""{WEEKLY_PARSED_SQL},
+v AS (
+  SELECT *, TRY_CAST(strptime(regexp_extract(src_file, 'snap-([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS snapshot_date
+  FROM parsed WHERE len(reasons) = 0
+), k AS (
+  SELECT * FROM v WHERE snapshot_date IS NOT NULL AND country IS NOT NULL AND year_week IS NOT NULL
+    AND indicator IS NOT NULL
+), f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, country, year_week, indicator
+                                 ORDER BY landed_at, src_file, line_no) AS rn FROM k) WHERE rn = 1
+), s AS (
+  SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_snapshot_date
+  FROM (SELECT DISTINCT snapshot_date FROM k)
+)
+SELECT c.snapshot_date, s.previous_snapshot_date, c.country, c.year_week, c.indicator,
+       p.weekly_count AS previous_weekly_count, c.weekly_count,
+       p.cumulative_count AS previous_cumulative_count, c.cumulative_count
+FROM f c JOIN s ON c.snapshot_date = s.snapshot_date
+JOIN f p ON p.snapshot_date = s.previous_snapshot_date AND p.country = c.country
+  AND p.year_week = c.year_week AND p.indicator = c.indicator
+WHERE c.weekly_count IS DISTINCT FROM p.weekly_count OR c.cumulative_count IS DISTINCT FROM p.cumulative_count
+"""
+
+
+WEEKLY_FEED_SNAPSHOT_DIFF_SQL = _snapshot_diff_sql()

@@ -61,6 +61,7 @@ CASES = [
     (C.cumulative_count_consistency, C.CUMULATIVE_COUNT_CONSISTENCY_SQL),
     (C.hospital_case_week_coverage, C.HOSPITAL_CASE_WEEK_COVERAGE_SQL),
     (C.icu_occupancy_by_region_week, C.ICU_OCCUPANCY_BY_REGION_WEEK_SQL),
+    (C.weekly_feed_snapshot_diff, C.WEEKLY_FEED_SNAPSHOT_DIFF_SQL),
 ]
 
 # Queries whose results hold floating-point statistics are compared with a
