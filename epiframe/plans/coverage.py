@@ -172,7 +172,7 @@ def weekly_feed_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("year_week").isNotNull() & F.col("indicator").isNotNull()
     ).select(*keys, "landed_at", "src_file", "line_no", "weekly_count", "cumulative_count")
     firsts = first_per_group(keyed, keys, [F.col("landed_at"), F.col("src_file"), F.col("line_no")])
-    snapshots = keyed.select("snapshot_date").distinct()
+    snapshots = firsts.select("snapshot_date").distinct()
     # One row per snapshot: ordering them in one task is bounded by the number
     # of snapshots, not by the records.
     previous = snapshots.select(
