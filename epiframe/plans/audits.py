@@ -265,15 +265,21 @@ FROM ok GROUP BY country
 
 def load_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed snapshot: distinct records read, records refused, and records
-    the weekly load would append against the stored table as given."""
+    the weekly load would append against the stored table as given.
+
+    The landing is parsed once: one distinct over the few columns needed
+    feeds both the counts and the append decision, which read the same
+    shuffle output."""
     t = Tables(spark, folder)
     parsed = feeds.parse_weekly_records(t.weekly_feed)
-    checked = parsed.select("src_file", "line_no", (F.size("reasons") == 0).alias("valid")).distinct()
-    read = checked.groupBy(feeds.snapshot_date("src_file").alias("snapshot_date")).agg(
+    slim = parsed.select(
+        "src_file", "line_no", "landed_at", "country", "year_week", (F.size("reasons") == 0).alias("valid")
+    ).distinct()
+    read = slim.groupBy(feeds.snapshot_date("src_file").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"),
     )
-    appended = rows_to_append(feeds.valid_records(parsed, distinct=False), t.case_weeks, WEEKLY_KEY, narrow_by=None)
+    appended = rows_to_append(slim.where("valid").drop("valid"), t.case_weeks, WEEKLY_KEY)
     per_snap = appended.groupBy(feeds.snapshot_date("src_file").alias("_snap")).agg(
         F.count(F.lit(1)).alias("appended")
     )
