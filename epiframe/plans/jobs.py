@@ -56,6 +56,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._ensured: set[str] = set()
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -64,12 +65,18 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def ensure_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
+        if "" not in self._ensured:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
+            self._ensured.add("")
 
     def ensure(self, table: str, columns: list[tuple[str, str]]) -> None:
-        """Create the table if absent; existing rows and schema are kept."""
+        """Create the table if absent; existing rows and schema are kept. Each
+        table is checked once per Warehouse object."""
+        if table in self._ensured:
+            return
         self.ensure_database()
         loading.create_table_if_absent(self.spark, self.name(table), columns, f"{self.location}/{table}")
+        self._ensured.add(table)
 
     def ensure_stored(self, *tables: str) -> None:
         for t in tables:
