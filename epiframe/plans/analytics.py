@@ -76,10 +76,14 @@ def _week_pairs(spark: SparkSession, folder: str, date: str) -> DataFrame:
     return rate_pairs(t.country_profiles, facts)
 
 
-def highest_rate_at_date(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
+def highest_rate_at_date(spark: SparkSession, folder: str, date: str = REPORT_DATE,
+                         skip_nulls: bool = False) -> DataFrame:
     """The country with most cumulative cases per 100,000 in the ISO week of
-    `date`; an unknown rate ranks highest, ties go to the smaller name."""
+    `date`; an unknown rate ranks highest unless `skip_nulls`, which ranks only
+    known rates; ties go to the smaller name."""
     pairs = _week_pairs(spark, folder, date)
+    if skip_nulls:
+        pairs = pairs.where(F.col("cases_per_100000").isNotNull())
     return _top_k(
         pairs.select("country", "cases_per_100000"),
         [F.desc_nulls_first("cases_per_100000"), F.asc("country")],
@@ -95,10 +99,13 @@ ORDER BY cases_per_100000 DESC NULLS FIRST, f.country LIMIT 1
 """
 
 
-def lowest_rates_at_date(spark: SparkSession, folder: str, date: str = REPORT_DATE, k: int = 10) -> DataFrame:
+def lowest_rates_at_date(spark: SparkSession, folder: str, date: str = REPORT_DATE, k: int = 10,
+                         skip_nulls: bool = False) -> DataFrame:
     """The k countries with the fewest cumulative cases per 100,000 in the ISO
-    week of `date`; unknown rates last, ties by name."""
+    week of `date`; unknown rates last (left out with `skip_nulls`), ties by name."""
     pairs = _week_pairs(spark, folder, date)
+    if skip_nulls:
+        pairs = pairs.where(F.col("cases_per_100000").isNotNull())
     return _top_k(
         pairs.select("country", "cases_per_100000"),
         [F.asc_nulls_last("cases_per_100000"), F.asc("country")],
@@ -119,9 +126,13 @@ def gdp_order():
     return [F.desc_nulls_first("gdp_per_capita"), F.asc("country"), F.asc("region")]
 
 
-def richest_cohort(dims: DataFrame, k: int = 20) -> DataFrame:
-    """The first k dimension rows by GDP; rows without facts still take places."""
-    return _top_k(dims.select("country", "region", "gdp_per_capita"), gdp_order(), k)
+def richest_cohort(dims: DataFrame, k: int = 20, skip_nulls: bool = False) -> DataFrame:
+    """The first k dimension rows by GDP; rows without facts still take places.
+    Unknown GDP counts as richest unless `skip_nulls`, which ranks known GDP only."""
+    rows = dims.select("country", "region", "gdp_per_capita")
+    if skip_nulls:
+        rows = rows.where(F.col("gdp_per_capita").isNotNull())
+    return _top_k(rows, gdp_order(), k)
 
 
 def _top_latest(facts: DataFrame, cohort: DataFrame, k: int) -> DataFrame:
@@ -137,11 +148,12 @@ def _top_latest(facts: DataFrame, cohort: DataFrame, k: int) -> DataFrame:
     )
 
 
-def top_cases_among_richest(spark: SparkSession, folder: str, cohort_size: int = 20, k: int = 10) -> DataFrame:
+def top_cases_among_richest(spark: SparkSession, folder: str, cohort_size: int = 20, k: int = 10,
+                            skip_nulls: bool = False) -> DataFrame:
     """Top k countries by latest cumulative cases among the richest dimension
     rows, the cohort cut before checking for facts."""
     t = Tables(spark, folder)
-    return _top_latest(t.case_weeks, richest_cohort(t.country_profiles, cohort_size), k)
+    return _top_latest(t.case_weeks, richest_cohort(t.country_profiles, cohort_size, skip_nulls), k)
 
 
 _LATEST_SQL = """
@@ -429,9 +441,9 @@ FROM country_profiles
 """
 
 
-def top_k(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The k richest dimension rows, unknown GDP counting as richest."""
-    return richest_cohort(Tables(spark, folder).country_profiles, k)
+def top_k(spark: SparkSession, folder: str, k: int = 20, skip_nulls: bool = False) -> DataFrame:
+    """The k richest dimension rows, unknown GDP counting as richest unless `skip_nulls`."""
+    return richest_cohort(Tables(spark, folder).country_profiles, k, skip_nulls)
 
 
 TOP_K_SQL = """

@@ -151,7 +151,10 @@ def test_null_rates_rank_highest_and_last(spark, tables):
                     fact("D", "2020-31", 9)],
     )
     assert [r.country for r in analytics.highest_rate_at_date(spark, folder).collect()] == ["B"]
+    assert [r.country for r in analytics.highest_rate_at_date(spark, folder, skip_nulls=True).collect()] == ["C"]
     assert [r.country for r in analytics.lowest_rates_at_date(spark, folder, k=2).collect()] == ["A", "C"]
+    assert [r.country for r in analytics.lowest_rates_at_date(spark, folder, k=9, skip_nulls=True).collect()] == [
+        "A", "C", "D"]
 
 
 def test_new_year_weeks_use_the_iso_year(spark, tables):
