@@ -15,7 +15,7 @@ import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loading
@@ -103,13 +103,17 @@ def _not_in(rows: DataFrame, table: DataFrame, keys: list[str], narrow_by: str)
     return rows.join(relevant, keys, "left_anti")
 
 
-def _insert_new(wh: Warehouse, rows: DataFrame, table: str, keys: list[str]) -> None:
+def _insert_new(wh: Warehouse, rows: DataFrame, table: str, keys: list[str]) -> int:
     """Append the rows whose `keys` the table does not hold yet, in one job: the
     table's files are listed when the job is planned, so the anti join reads
-    the table as it was before this append."""
+    the table as it was before this append. Returns how many rows were offered,
+    counted by an observation during that same job."""
     target = wh.table(table)
-    fresh = _not_in(rows, target, keys, "src_file")
+    offered = Observation()
+    observed = rows.observe(offered, F.count(F.lit(1)).alias("rows"))
+    fresh = _not_in(observed, target, keys, "src_file")
     fresh.select(*target.columns).write.insertInto(wh.name(table))
+    return int(offered.get["rows"])
 
 
 def quarantine_weekly(parsed: DataFrame) -> DataFrame:
@@ -144,10 +148,12 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
 
 
 def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], run_dir: str,
-               load_id: str, quarantine: DataFrame | None) -> DataFrame:
+               load_id: str, quarantine: DataFrame | None, counts: dict | None) -> DataFrame:
     spark = wh.spark
     if quarantine is not None:
-        _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"])
+        refused = _insert_new(wh, quarantine, QUARANTINE, ["feed", "src_file", "line_no"])
+        if counts is not None:
+            counts["refused"] = refused
     ledger, _ = LEDGERS[target]
     valid = feeds.valid_records(parsed.drop("body"), distinct=False)
     # A record with a complete key that an earlier run loaded is excluded by the
@@ -156,9 +162,14 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
     unkeyed = _not_in(valid.where(~complete), wh.table(ledger), RECORD_ID, "src_file")
     rows = loading.rows_to_append(valid.where(complete).unionByName(unkeyed), wh.table(target), keys)
     columns = names(STORED_TABLES[target])
-    out = rows.select(*RECORD_ID, *columns, F.lit(load_id).alias("load_id"))
+    appended_count = Observation()
+    out = rows.select(*RECORD_ID, *columns, F.lit(load_id).alias("load_id")).observe(
+        appended_count, F.count(F.lit(1)).alias("rows")
+    )
     path = f"{run_dir}/appended"
     out.write.mode("overwrite").parquet(path)
+    if counts is not None:
+        counts["appended"] = int(appended_count.get["rows"])
     appended = spark.read.parquet(path)
     appended.select(*columns).write.insertInto(wh.name(target))
     appended.write.insertInto(wh.name(ledger))
@@ -166,21 +177,23 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
 
 
 def load_weekly(wh: Warehouse, landing: DataFrame, run_dir: str, load_id: str | None = None,
-                quarantine: bool = True) -> DataFrame:
+                quarantine: bool = True, counts: dict | None = None) -> DataFrame:
     """Append the first valid record of each unseen (country, year_week) in feed
     order to case_weeks; invalid records go to the quarantine table. Returns the
-    appended rows with their src_file and line_no."""
+    appended rows with their src_file and line_no. A `counts` dict, if given,
+    receives the numbers of refused and appended records, observed during the
+    writes themselves."""
     wh.ensure_stored("case_weeks")
     parsed = _parsed_once(feeds.parse_weekly_records(landing, keep=("body",)))
     try:
         q = quarantine_weekly(parsed) if quarantine else None
-        return _load_feed(wh, parsed, "case_weeks", WEEKLY_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+        return _load_feed(wh, parsed, "case_weeks", WEEKLY_KEY, run_dir, load_id or uuid.uuid4().hex, q, counts)
     finally:
         parsed.unpersist()
 
 
 def load_hospital_records(wh: Warehouse, landing: DataFrame, run_dir: str, load_id: str | None = None,
-                          quarantine: bool = True) -> DataFrame:
+                          quarantine: bool = True, counts: dict | None = None) -> DataFrame:
     """Insert the first valid record of each unseen (country, indicator,
     year_week) in feed order into icu_weeks, never a sum or mean of a week's
     days; the stored key stays unique and complete."""
@@ -188,7 +201,7 @@ def load_hospital_records(wh: Warehouse, landing: DataFrame, run_dir: str, load_
     parsed = _parsed_once(feeds.parse_hospital_records(landing, keep=("body",)))
     try:
         q = quarantine_hospital(parsed) if quarantine else None
-        return _load_feed(wh, parsed, "icu_weeks", ICU_KEY, run_dir, load_id or uuid.uuid4().hex, q)
+        return _load_feed(wh, parsed, "icu_weeks", ICU_KEY, run_dir, load_id or uuid.uuid4().hex, q, counts)
     finally:
         parsed.unpersist()
 

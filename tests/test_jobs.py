@@ -22,8 +22,13 @@ def test_weekly_load_matches_duckdb_and_reruns_empty(spark, request, tmp_path, w
     wh = warehouse(spark, folder, str(tmp_path), ["case_weeks"])
     before = wh.table("case_weeks").count()
     landing = Tables(spark, folder).weekly_feed
-    got = jobs.load_weekly(wh, landing, str(tmp_path / "run1"))
+    counts = {}
+    got = jobs.load_weekly(wh, landing, str(tmp_path / "run1"), counts=counts)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(folder), audits.APPENDED_WEEKLY_SQL), "weekly load")
+    assert counts == {
+        "refused": audits.conform_weekly_records(spark, folder).where("NOT valid").count(),
+        "appended": got.count(),
+    }
     assert wh.table("case_weeks").count() == before + got.count()
     again = jobs.load_weekly(wh, landing, str(tmp_path / "run2"))
     assert again.count() == 0
