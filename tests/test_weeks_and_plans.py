@@ -157,3 +157,20 @@ def test_group_ranks_match_brute_force(spark, rows, parts):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = {i: 1 + sum(1 for g2, v2 in rows if g2 == g and v2 > v) for i, (g, v) in enumerate(rows)}
     assert got == want
+
+
+def test_stored_keys_are_pruned_to_the_batch_weeks(spark, tiny, tmp_path):
+    from epiframe.operators.loading import new_keys_only
+
+    out = str(tmp_path / "by_week")
+    spark.read.parquet(f"{tiny}/case_weeks.parquet").write.partitionBy("year_week").parquet(out)
+    stored = spark.read.parquet(out)
+    batch = (
+        spark.read.parquet(f"{tiny}/case_weeks.parquet")
+        .where(F.col("year_week").isin("2023-01", "2023-02"))
+        .select("country", "year_week")
+    )
+    result = new_keys_only(batch, stored, ["country", "year_week"], narrow_by="year_week")
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(year_week" in plan
