@@ -19,31 +19,35 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", chunk: int = 1_000_000) -> DataFrame:
     """Rows in `order` with their 1-based position in it, without gathering the
-    data into one partition.
-
-    The data is range-partitioned and sorted; `monotonically_increasing_id`
-    then encodes (partition, offset within partition). The number of rows per
-    partition (one small row per partition) gives each partition's starting
-    position, which is joined back by partition. Both branches read the same
-    range-partitioned shuffle (exchange reuse), and only per-partition counts
-    cross between them, so ties ordered differently cannot break positions.
+    data, or a pile of identical rows, into one partition.
+
+    Identical rows are counted first (combined map-side). The distinct rows are
+    range-partitioned and sorted; a row's first position is the count of rows
+    in earlier range partitions (one small row per partition, broadcast) plus
+    the running count before it in its own partition. Each distinct row then
+    expands back into its copies in chunks of at most `chunk` rows, spread
+    over the tasks, so a row repeated a third of the table is written by many
+    tasks. Copies are equal, so which copy takes which position is immaterial.
     """
-    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    part = (F.col("_rid") / F.lit(1 << 33)).cast("long")
-    with_part = sorted_df.withColumn("_part", part)
-    counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_part",
-        (F.sum("_n").over(_running()) - F.col("_n")).alias("_start"),
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_size"))
+    starts = sizes.select("_part", (F.sum("_size").over(_running()) - F.col("_size")).alias("_start"))
+    first = local.join(F.broadcast(starts), "_part").withColumn(
+        "_first", F.col("_start") + F.col("_before") + 1
     )
-    offset = F.col("_rid") - F.col("_part") * F.lit(1 << 33)
-    return (
-        with_part.join(F.broadcast(starts), "_part")
-        .select(*df.columns, (F.col("_start") + offset + 1).alias(name))
-        .select(name, *df.columns)
+    chunks = first.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("long")))
     )
+    spread_out = chunks.repartition(F.col("_first"), F.col("_chunk"))
+    lo = F.col("_first") + F.col("_chunk") * F.lit(chunk)
+    hi = F.least(lo + F.lit(chunk - 1), F.col("_first") + F.col("_n") - 1)
+    positioned = spread_out.withColumn(name, F.explode(F.sequence(lo, hi)))
+    return positioned.select(name, *df.columns)
 
 
 def _running():

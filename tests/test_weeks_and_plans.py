@@ -174,3 +174,13 @@ def test_stored_keys_are_pruned_to_the_batch_weeks(spark, tiny, tmp_path):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression(year_week" in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(0, 3) | st.none(), max_size=40), parts=st.integers(1, 4))
+def test_positions_of_repeated_rows(spark, values, parts):
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
+    got = with_position(df, [F.asc_nulls_last("v")], chunk=3).collect()
+    assert sorted(r.position for r in got) == list(range(1, len(values) + 1))
+    ordered = [r.v for r in sorted(got, key=lambda r: r.position)]
+    assert ordered == sorted(values, key=lambda v: (v is None, v or 0))
