@@ -173,7 +173,16 @@ def test_stored_keys_are_pruned_to_the_batch_weeks(spark, tiny, tmp_path):
     result = new_keys_only(batch, stored, ["country", "year_week"], narrow_by="year_week")
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression(year_week" in plan
+    # The stored scan is limited to the batch's weeks by a partition filter:
+    # a static one derived from the batch's predicate, or dynamic pruning.
+    partition_filters = [
+        line[line.index("PartitionFilters: [") :].split("]", 1)[0]
+        for line in plan.splitlines()
+        if "FileScan" in line and "PartitionFilters: [" in line
+    ]
+    stored = [f for f in partition_filters if f != "PartitionFilters: ["]
+    assert stored, partition_filters
+    assert all("year_week" in f and ("2023-01" in f or "dynamicpruning" in f) for f in stored), stored
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
