@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import labels_where
+from ..functions.arrays import labels_where
 from ..functions import text as txt
 from ..functions import weeks
 from ..functions.json_fields import Field, is_object, parse_body, with_fields

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import labels_where
+from ..functions.arrays import labels_where
 from ..functions.json_fields import Field, is_object, parse_body, with_fields
 from ..functions.weeks import WEEK_LABEL, parse_iso_date
 from ..schemas import (
