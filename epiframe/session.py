@@ -1,7 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate or output data put it below the folder the
-cluster names in `spark.checkpoint.dir`, a location every executor can reach.
+cluster names in `spark.checkpoint.dir`, or else below the warehouse folder:
+locations that every executor can reach.
 """
 
 from __future__ import annotations
@@ -35,14 +36,13 @@ def build_session(master: str | None = None, app_name: str = "epiframe", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; raises when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a folder shared by all executors"
-        )
+    """The shared checkpoint folder of the cluster; where none is set, the
+    warehouse folder, which all executors reach too."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return root.rstrip("/")
 
 
