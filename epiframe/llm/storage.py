@@ -1,8 +1,12 @@
-"""Intermediate tables of a job, kept where every executor can read them."""
+"""Intermediate tables of a job, kept where every executor can read them, and
+texts made small before they cross the network."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from epiframe.session import new_work_dir
 
@@ -13,3 +17,19 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, purpose)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def compressed(content: Column) -> Column:
+    """A binary column in zstandard frames."""
+
+    @F.arrow_udf("binary")
+    def compress(batch: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdCompressor(level=1)
+        return pa.array([codec.compress(x) for x in batch.to_pylist()], pa.binary())
+
+    return compress(content)
+
+
+def text_key(text: Column) -> Column:
+    """Sixteen bytes that identify a text; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from epiframe.llm.storage import saved
+from epiframe.llm.storage import compressed, saved
 from epiframe.session import new_work_dir
 from epiframe.tables import read_table
 
@@ -29,15 +29,6 @@ END = b"\r\n\r\n"
 LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 
 
-def _compressed(payload: Column) -> Column:
-    @F.arrow_udf("binary")
-    def compress(batch: pa.Array) -> pa.Array:
-        codec = zstandard.ZstdCompressor(level=1)
-        return pa.array([codec.compress(x) for x in batch.to_pylist()], pa.binary())
-
-    return compress(payload)
-
-
 def page_record(row: dict) -> bytes:
     """One archive record, but for the empty lines that end it."""
     uri = lambda page: f"<urn:page:{'' if page is None else page}>"
@@ -68,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 0) -> None:
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     latest = rows.groupBy("digest").agg(F.max("page_id").alias("original"))
     # Payloads cross the network compressed.
-    packed = rows.select("page_id", "url", "digest", F.length("payload").alias("size"), _compressed(F.col("payload")).alias("packed"))
+    packed = rows.select("page_id", "url", "digest", F.length("payload").alias("size"), compressed(F.col("payload")).alias("packed"))
     revisit = F.coalesce((F.col("size") >= least) & (F.col("page_id") != F.col("original")), F.lit(False))
     found = packed.join(latest, "digest").withColumn("revisit", revisit)
     found = found.withColumn("packed", F.when(~F.col("revisit"), F.col("packed")))
