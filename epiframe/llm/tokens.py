@@ -7,7 +7,9 @@ keeps the ids of the words it has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import gc
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,55 +32,60 @@ class WordEncoder:
     `keep` words stay in memory.
     """
 
-    def __init__(self, path: str, spaced: bool, keep: int = 500_000):
+    def __init__(self, path: str, spaced: bool, keep: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.space = " " if spaced else ""
         self.spaced, self.keep = spaced, keep
         self.words: dict[str, bytes | None] = {}
-        self.runs: dict[str, bytes] = {}
+        self.heads: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        new = words - self.words.keys()
-        if len(self.words) + len(new) > self.keep:
-            self.words.clear()
-            new = words
-        split = {}
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add the ids of new words, or None where a text must be encoded whole."""
+        plain, split = [], {}
         for word in new:
-            if self.spaced and (not word or word[0].isspace()):
+            if word.isalpha():
+                plain.append(word)
+            elif self.spaced and (not word or word[0].isspace()):
                 self.words[word] = None  # spaces in a row depend on each other
-                continue
-            # Letters end where an ASCII mark, digit or line break follows, so
-            # "word" serves "word," and "word." as well.
-            run = LETTERS.match(word)
-            cut = run.end() if run and word[run.end() : run.end() + 1].isascii() else len(word)
-            split[word] = (self.space + word[:cut], word[cut:])
-        parts = {part for pair in split.values() for part in pair}
-        unknown = list(parts - self.runs.keys())
-        if len(self.runs) + len(unknown) > self.keep:
-            self.runs.clear()
-            unknown = list(parts)
-        self.runs.update(zip(unknown, self._library(unknown), strict=True))
-        for word, (head, tail) in split.items():
-            self.words[word] = self.runs[head] + self.runs[tail]
+            else:
+                # Letters end where an ASCII mark, digit or line break follows, so
+                # "word" serves "word," and "word." as well.
+                run = LETTERS.match(word)
+                cut = run.end() if run and word[run.end() : run.end() + 1].isascii() else len(word)
+                split[word] = cut
+        heads = {word[:cut] for word, cut in split.items()}.union(plain) - self.heads.keys()
+        tails = {word[cut:] for word, cut in split.items()} - self.tails.keys()
+        self.heads.update(zip(heads, self._library([self.space + word for word in heads]), strict=True))
+        self.tails.update(zip(tails, self._library(list(tails)), strict=True))
+        self.words.update(zip(plain, map(self.heads.__getitem__, plain), strict=True))
+        for word, cut in split.items():
+            self.words[word] = self.heads[word[:cut]] + self.tails[word[cut:]]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
-        split = [text.split(" ") for text in texts]
-        starts = [words.pop(0) for words in split] if self.spaced else []
-        self._learn(set().union(*split))
-        heads = self._library(starts) if starts else [b""] * len(texts)
-        out = []
-        for text, head, words in zip(texts, heads, split, strict=True):
-            try:
-                ids = head + b"".join(map(self.words.__getitem__, words))
-            except TypeError:
-                ids = self._library([text])[0]
-            out.append(np.frombuffer(ids, self.dtype))
-        return out
+        for known in (self.words, self.heads, self.tails):
+            if len(known) > self.keep:
+                known.clear()
+        gc.disable()  # there are no cycles among the many small objects made here
+        try:
+            split = [text.split(" ") for text in texts]
+            starts = self._library([words.pop(0) for words in split]) if self.spaced else [b""] * len(texts)
+            self._learn(set().union(*split) - self.words.keys())
+            return [np.frombuffer(self._joined(*text), self.dtype) for text in zip(texts, starts, split, strict=True)]
+        finally:
+            gc.enable()
+
+    def _joined(self, text: str, start: bytes, words: list[str]) -> bytes:
+        try:
+            return start + b"".join(map(self.words.__getitem__, words))
+        except TypeError:
+            return self._library([text])[0]
 
 
 @lru_cache(maxsize=2)
