@@ -22,7 +22,7 @@ from epiframe.llm.tokens import by_size, tokenizer_path, word_encoder
 from epiframe.tables import read_table
 
 BATCH_CHARS = 2_000_000
-WINDOW = 512
+WINDOW = 128
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
