@@ -3,19 +3,37 @@ texts made small before they cross the network."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.session import new_work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Send fewer rows at once to Python, as whole texts are large."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(int(before), rows) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows written to a table of their own in the shared work folder and read
     back: computed once, and not again if an executor is lost."""
     path = new_work_dir(rows.sparkSession, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
+    with small_batches(rows.sparkSession):
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
