@@ -160,7 +160,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> D
     packed = docs.select(
         text_key(F.col("text")).alias("key"), F.coalesce("doc_id", F.lit(NO_ID)).alias("first_id"), compressed(content).alias("packed")
     )
-    holders = packed.join(members.select("key", "first_id"), ["key", "first_id"]).select("key", "packed")
+    # The same kind of join at every size, so that small runs foretell large ones.
+    holders = packed.join(members.select("key", "first_id").hint("merge"), ["key", "first_id"]).select("key", "packed")
     sets = holders.mapInArrow(_shingle_sets(size), "key binary, shingles binary").dropDuplicates(["key"])
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
