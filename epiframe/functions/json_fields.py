@@ -22,8 +22,18 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_body(body: Column | str) -> Column:
-    """Body text as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """Body text as a VARIANT; NULL when the whole of it is not one JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. It is
+    therefore given an array of the body and the body's length: only if the body
+    is one value are there exactly two elements, the second being that length. An
+    object that repeats a key is ambiguous and counts as invalid.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    size = F.length(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), size.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == size) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(body: Column | str, parsed: Column | str) -> Column:

@@ -13,9 +13,9 @@ from ..schemas import DECIMAL
 from .text import is_blank_cell
 
 # Optional minus, digits, optionally a point and digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Optional minus and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

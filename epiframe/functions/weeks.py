@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A zero-padded ISO label: four-digit year, hyphen, week 01 to 53.
-WEEK_LABEL = r"^([0-9]{4})-(0[1-9]|[1-4][0-9]|5[0-3])$"
+WEEK_LABEL = r"^([0-9]{4})-(0[1-9]|[1-4][0-9]|5[0-3])\z"
 # The hospital form of the same label, with a `W` before the week.
-WEEK_LABEL_W = r"^([0-9]{4})-W(0[1-9]|[1-4][0-9]|5[0-3])$"
+WEEK_LABEL_W = r"^([0-9]{4})-W(0[1-9]|[1-4][0-9]|5[0-3])\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -99,7 +99,7 @@ def day_first_text(day: Column | str) -> Column:
 def parse_day_first_date(text: Column | str) -> Column:
     """`31-07-2020` to a date; NULL for another layout or a day that does not exist."""
     text = _col(text)
-    shape = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
+    shape = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z"
     iso = F.concat_ws(
         "-",
         F.regexp_extract(text, shape, 3),
@@ -113,4 +113,4 @@ def parse_iso_date(text: Column | str) -> Column:
     """`2020-07-31` to a date; NULL unless the text is exactly `YYYY-MM-DD`
     naming a real calendar day."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -1,4 +1,4 @@
-"""Joins on trimmed names, on ISO weeks, to a latest week, and to a ranked cohort.
+"""Joins on trimmed names, to a latest week, and to a ranked cohort.
 
 Join sides are left to adaptive execution: a side whose measured size is under
 `spark.sql.adaptive.autoBroadcastJoinThreshold` is broadcast at runtime, a
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_spaces
-from ..functions.weeks import normalise_w_label
 
 
 def join_trimmed(left: DataFrame, right: DataFrame, left_name: str = "country",
@@ -48,18 +47,3 @@ def latest_non_null_per_key(facts: DataFrame, key: str = "country", week: str =
         "inner",
     )
     return joined.select(*facts.columns)
-
-
-def join_on_iso_week(cases: DataFrame, hospital: DataFrame, calendar_year: bool = False) -> DataFrame:
-    """Cases joined to hospital rows on trimmed country and on the case label
-    equal to the hospital `YYYY-Www` label normalised to `YYYY-WW`.
-
-    The normalised label is computed once per hospital row and joined as a
-    plain equi-key together with the trimmed names, so the join is a hash
-    or sort-merge join on two keys, never a nested loop.
-    """
-    c = cases.withColumn("_name", trim_spaces("country"))
-    h = hospital.withColumn("_name", trim_spaces("country")).withColumn(
-        "_week", normalise_w_label("year_week", calendar_year)
-    )
-    return c.join(h, (c["_name"] == h["_name"]) & (c["year_week"] == h["_week"]), "inner")

@@ -147,6 +147,29 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
     return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` completed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def _insert_once(wh: Warehouse, rows: DataFrame, table: str, run: str) -> None:
+    """Append the saved rows of a run, also if the run was stopped and repeated.
+
+    The table's size before the first attempt is kept beside the saved rows. It tells
+    whether an earlier attempt already appended the rows. Only one load at a time
+    may write to a table.
+    """
+    path = f"{run}-size-before-{table}"
+    if not _finished(wh.spark, path):
+        wh.table(table).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    before, now, added = wh.spark.read.parquet(path).first()[0], wh.table(table).count(), rows.count()
+    if now == before:
+        rows.write.insertInto(wh.name(table))
+    elif now != before + added:
+        raise RuntimeError(f"{table} has {now} rows where {before} or {before + added} were expected")
+
+
 def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], run_dir: str,
                load_id: str, quarantine: DataFrame | None, counts: dict | None) -> DataFrame:
     spark = wh.spark
@@ -166,13 +189,16 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
     out = rows.select(*RECORD_ID, *columns, F.lit(load_id).alias("load_id")).observe(
         appended_count, F.count(F.lit(1)).alias("rows")
     )
-    path = f"{run_dir}/appended"
-    out.write.mode("overwrite").parquet(path)
-    if counts is not None:
-        counts["appended"] = int(appended_count.get["rows"])
+    # A repeated run appends what its first attempt chose: by now the stored keys
+    # may hold those very rows.
+    path = f"{run_dir}/appended-{load_id.rpartition('#')[2]}"
+    if not _finished(spark, path):
+        out.write.mode("overwrite").parquet(path)
+        if counts is not None:
+            counts["appended"] = int(appended_count.get["rows"])
     appended = spark.read.parquet(path)
-    appended.select(*columns).write.insertInto(wh.name(target))
-    appended.write.insertInto(wh.name(ledger))
+    _insert_once(wh, appended.select(*columns), target, path)
+    _insert_once(wh, appended, ledger, path)
     return appended.drop("load_id")
 
 

@@ -81,7 +81,7 @@ FROM {dims} c
 JOIN {facts} f ON trim(c.country) = trim(f.country)
 JOIN (
   SELECT country, value,
-         CASE WHEN year_week RLIKE '^[0-9]{{4}}-W(0[1-9]|[1-4][0-9]|5[0-3])$' THEN
+         CASE WHEN year_week RLIKE '^[0-9]{{4}}-W(0[1-9]|[1-4][0-9]|5[0-3])\\\\z' THEN
            concat(lpad(CAST(extract(YEAROFWEEK FROM monday) AS STRING), 4, '0'), '-',
                   lpad(CAST(weekofyear(monday) AS STRING), 2, '0')) END AS week
   FROM (
@@ -90,7 +90,7 @@ JOIN (
                     (CAST(substr(year_week, 7, 2) AS INT) - 1) * 7) AS monday
     FROM {icu}
     WHERE indicator = :indicator
-      AND year_week RLIKE '^[0-9]{{4}}-W(0[1-9]|[1-4][0-9]|5[0-3])$'
+      AND year_week RLIKE '^[0-9]{{4}}-W(0[1-9]|[1-4][0-9]|5[0-3])\\\\z'
   )
 ) h ON trim(c.country) = trim(h.country) AND f.year_week = h.week
 """

@@ -33,32 +33,17 @@ def _reasons(is_obj: Column, checks: list[tuple[str, Column]]) -> Column:
     return F.when(~is_obj, F.array(F.lit("bad_json"))).otherwise(labels_where(checks))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has
-    cores (a landing in a single Parquet row group) before CPU-heavy parsing.
-
-    Spark already cuts file splits toward the default parallelism, down to
-    `spark.sql.files.openCostInBytes` (4 MB) per split, so a scan reports fewer
-    splits than cores only when its input is smaller than cores x 4 MB. Only
-    such small inputs are shuffled here; a large landing is left as split."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Emit each row through a one-element generator.
 
     Filters on a generator's output are not pushed below it, so predicates on
     parsed fields stay after the parse instead of being pushed into the scan,
-    where they would parse every body a second time (and, with `spread`,
-    before the rows are spread over the cores)."""
+    where they would parse every body a second time."""
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
 def _with_parsed(landing: DataFrame, keys: list[str]) -> DataFrame:
-    parsed = spread(landing).withColumn(_JSON, parse_body("body"))
+    parsed = landing.withColumn(_JSON, parse_body("body"))
     parsed = parsed.withColumn(_OBJ, is_object("body", _JSON))
     return with_fields(parsed, _JSON, keys)
 

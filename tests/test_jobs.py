@@ -130,7 +130,7 @@ def test_jdbc_round_trip_keeps_rows(spark, odd):
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     facts = Tables(spark, odd).case_weeks
     back = jdbc.round_trip(spark, facts, url, "facts_copy", "population", 4, props)
-    assert back.rdd.getNumPartitions() == 4
+    assert back.rdd.getNumPartitions() == 5  # four ranges, and the rows without a value
     assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(facts))
 
 
@@ -199,7 +199,7 @@ def test_split_landing_files_keep_exact_line_numbers(spark, sf001, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
         back = read_landing(spark, root)
-        assert back.rdd.getNumPartitions() >= 1
+        assert back.rdd.getNumPartitions() > feed.select("src_file").distinct().count()
         got = Counter(rows_of_spark(back.select("src_file", "line_no", "body")))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
