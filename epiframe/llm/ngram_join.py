@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.components import components
 from epiframe.llm.hashing import mixed, shingle_hashes, word_hashes
-from epiframe.llm.storage import compressed, saved, text_key
+from epiframe.llm.storage import compressed, saved, slices, text_key
 from epiframe.tables import read_table
 
 TREES = 24
@@ -55,7 +55,7 @@ def prefixes(shingles: np.ndarray, depth: int) -> np.ndarray:
 
 def _sketches(size: int, depth: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, found = [], []
             for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 shingles = shingle_hashes(word_hashes(text), size)
@@ -72,7 +72,7 @@ def _sketches(size: int, depth: int):
 def _shingle_sets(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in slices(batches):
             texts = (codec.decompress(x).decode() for x in batch.column(1).to_pylist())
             sets = [np.unique(shingle_hashes(word_hashes(text), size)).tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["key", "shingles"])

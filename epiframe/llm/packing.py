@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.llm.storage import slices
 from epiframe.llm.tokens import by_size, tokenizer_path, word_encoder
 from epiframe.tables import read_table
 
@@ -128,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
             names = [field.split()[0] for field in PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-        for batch in batches:
+        for batch in slices(batches):
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in by_size(texts, BATCH_CHARS):
                 for key, ids in zip(keys[a:b], encoder.encode(texts[a:b]), strict=True):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.hashing import Substrings, mixed
-from epiframe.llm.storage import compressed, saved, text_key
+from epiframe.llm.storage import compressed, saved, slices, text_key
 from epiframe.tables import read_table
 
 LENGTH = 400
@@ -64,7 +64,7 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 def _segment_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in SEGMENT.split(", ")]
-        for batch in batches:
+        for batch in slices(batches):
             keys, found = [], []
             for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = np.frombuffer(text, np.uint8)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.hashing import shingle_hashes, word_hashes
+from epiframe.llm.storage import slices
 from epiframe.tables import read_table
 
 SHINGLE = 5
@@ -113,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
         index = ItemIndex(sorted(((row.item_id, row.text) for row in part), key=str))
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 out = []
                 for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     for item, (likeness, start, size) in index.search(text, least).items():

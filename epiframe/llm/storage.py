@@ -28,6 +28,13 @@ def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that few texts are held as objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows written to a table of their own in the shared work folder and read
     back: computed once, and not again if an executor is lost."""

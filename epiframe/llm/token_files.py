@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from epiframe.llm.storage import slices
 from epiframe.llm.tokens import by_size, tokenizer_path, word_encoder
 from epiframe.session import new_work_dir
 from epiframe.tables import read_table
@@ -102,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
             return pa.RecordBatch.from_pylist([dict(zip(BLOCK.names, row, strict=True))], schema)
 
         end = np.array([end_id], encoder.dtype)
-        for batch in batches:
+        for batch in slices(batches):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in by_size(texts, BATCH_CHARS):
                 for key, tokens in zip(ids[a:b], encoder.encode(texts[a:b]), strict=True):

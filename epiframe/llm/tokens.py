@@ -32,7 +32,7 @@ class WordEncoder:
     `keep` words stay in memory.
     """
 
-    def __init__(self, path: str, spaced: bool, keep: int = 800_000):
+    def __init__(self, path: str, spaced: bool, keep: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.space = " " if spaced else ""

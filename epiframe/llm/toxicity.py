@@ -127,7 +127,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held = weights.model()
         for batch in batches:
-            yield pa.array([held.score(value) for value in batch.to_pylist()], pa.float64())
+            yield pa.array([held.score(value.as_py()) for value in batch], pa.float64())
 
     return scored(F.coalesce(text, F.lit("")))
 
