@@ -136,6 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
                     packer.add(key, np.concatenate([ids, end]))
                 if packer.rows:
                     yield rows()
+        encoder.forget()
         packer.close()
         if packer.rows:
             yield rows()

@@ -69,9 +69,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
-        for known in (self.words, self.heads, self.tails):
-            if len(known) > self.keep:
-                known.clear()
+        if len(self.words) > self.keep:
+            self.forget()
         gc.disable()  # there are no cycles among the many small objects made here
         try:
             split = [text.split(" ") for text in texts]
@@ -81,6 +80,11 @@ class WordEncoder:
         finally:
             gc.enable()
 
+    def forget(self) -> None:
+        """Free the words at the end of a task; the worker may get other work."""
+        for known in (self.words, self.heads, self.tails):
+            known.clear()
+
     def _joined(self, text: str, start: bytes, words: list[str]) -> bytes:
         try:
             return start + b"".join(map(self.words.__getitem__, words))

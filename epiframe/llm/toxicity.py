@@ -73,17 +73,18 @@ def fit(texts: list[str], toxic: list[int], least: int = 4, keep: int = 5_000, s
     grams = [np.unique(hashed_ngrams(text)) for text in texts]
     of = lambda label: np.concatenate([g for g, y in zip(grams, toxic, strict=True) if y == label])
     held = [np.bincount(of(label), minlength=1 << BITS) for label in (0, 1)]
-    rates = [(h + 0.5) / (n + 1) for h, n in zip(held, np.bincount(toxic, minlength=2), strict=True)]
+    common = np.flatnonzero(held[0] + held[1] >= least)
+    rates = [(h[common] + 0.5) / (n + 1) for h, n in zip(held, np.bincount(toxic, minlength=2), strict=True)]
     ratio = np.log(rates[1] / rates[0])
-    worth = np.where(held[0] + held[1] >= least, np.abs(ratio) * np.abs(rates[1] - rates[0]), 0)
-    chosen = np.sort(np.argsort(-worth, kind="stable")[:keep])
-    chosen = chosen[worth[chosen] > 0]
-    place = np.full(1 << BITS, -1)
+    worth = np.abs(ratio) * np.abs(rates[1] - rates[0])
+    best = np.sort(np.argsort(-worth, kind="stable")[:keep])
+    best = best[worth[best] > 0]
+    chosen, scale = common[best], ratio[best]
+    place = np.full(1 << BITS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     columns = [place[g][place[g] >= 0] for g in grams]
     row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
     column = np.concatenate(columns)
-    scale = ratio[chosen]
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     # Gradient steps with momentum; the step size follows the largest row.
     w, b, dw, db = np.zeros(len(chosen)), 0.0, 0.0, 0.0
