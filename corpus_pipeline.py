@@ -13,14 +13,21 @@ from epiframe.llm.ngram_join import near_duplicates
 from epiframe.llm.packing import pack_documents
 from epiframe.llm.repeated_passages import remove_repeats
 from epiframe.llm.simhash_leaks import find_leaks
-from epiframe.llm.storage import saved
+from epiframe.llm.storage import BATCH_ROWS, saved
 from epiframe.llm.tokens import tokenizer_path
 from epiframe.llm.toxicity import fit_toxicity, toxicity
 from epiframe.tables import read_table
 
 
+def _whole_texts(spark: SparkSession) -> None:
+    """Send few rows at once to Python for the rest of the session: texts are long,
+    and workers keep the memory of their largest batch from stage to stage."""
+    spark.conf.set(BATCH_ROWS, 500)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents scored below 0.3 by a model learned from the labelled ones."""
+    _whole_texts(spark)
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     return docs.where(toxicity(F.col("text"), model) < 0.3)
 
@@ -30,6 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat an id stay together; rows without an id all stay.
     """
+    _whole_texts(spark)
     found = near_duplicates(docs)
     extra = found.where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
@@ -40,6 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Characters cut in half at the edge of a passage go with it.
     """
+    _whole_texts(spark)
 
     @F.udf("string", useArrow=True)
     def readable(kept):
@@ -54,12 +63,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _whole_texts(spark)
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the documents in sequences of 2,048."""
+    _whole_texts(spark)
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
 
 
