@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -106,11 +107,11 @@ def test_near_duplicates_are_exactly_those_alike_enough(docs, texts):
 
 
 def test_leaked_items_are_found_and_nothing_else(spark, docs, texts):
-    words = texts[8].split()
-    changed = [*words[10:40], "other", *words[41:60]]
+    words, more = texts[8].split(), texts[9].split()
+    changed = [*more[10:57], "other", *more[58:60]]
     items = [(1, " ".join(words[10:60])), (2, " ".join(changed)), (3, "lo ton"), (4, None), (5, "nothing like it was ever written here")]
     found = simhash_leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(8, 1), (8, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(8, 1), (9, 2)}
     assert {r.first_word for r in found} == {10}
 
 
@@ -157,7 +158,7 @@ def test_toxicity_holds_on_unseen_texts():
 def test_url_rules_and_parts(spark):
     urls = [("http://WWW.Example.com/en/1?x", "allow", "www.example.com/en/"), ("x://a.example.com/en/", "block", "example.com/en/"),
             ("http://b.net/es/#t", "block", "net/es/"), ("http://c.com", None, None), (None, None, None), ("c.com/en/", None, None)]
-    host, path = url_filter.host_and_path(spark.createDataFrame(urls, "url string, v string, r string").url)
+    host, path = url_filter.host_and_path(F.col("url"))
     rows = spark.createDataFrame(urls, "url string, v string, r string").withColumns({"host": host, "path": path})
     for row in rows.withColumn("found", url_filter.matching_rule(rows.host, rows.path)).collect():
         assert (row.found and row.found.verdict, row.found and row.found.rule) == (row.v, row.r)
