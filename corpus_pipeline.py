@@ -18,6 +18,9 @@ from epiframe.llm.tokens import tokenizer_path
 from epiframe.llm.toxicity import fit_toxicity, toxicity
 from epiframe.tables import read_table
 
+#: Bytes of the shortest passage cut for repeating: nearly all runs of fifty words are longer.
+PASSAGE_BYTES = 250
+
 
 def _whole_texts(spark: SparkSession) -> None:
     """Send few rows at once to Python for the rest of the session: texts are long,
@@ -54,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     def readable(kept):
         return bytes(kept).decode("utf-8", "ignore")
 
-    found = remove_repeats(docs).withColumn("text", readable("kept"))
+    found = remove_repeats(docs, PASSAGE_BYTES).withColumn("text", readable("kept"))
     whole = found.where((F.length("kept") > 0) | (F.size("removed") == 0))
     columns = [F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns]
     cut = whole.select(*columns)
