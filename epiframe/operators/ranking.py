@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import written
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows of `order` (repeated rows are separate rows)."""
@@ -24,7 +26,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", ch
     data, or a pile of identical rows, into one partition.
 
     Identical rows are counted first (combined map-side). The distinct rows are
-    range-partitioned and sorted; a row's first position is the count of rows
+    range-partitioned and written with the number of their partition, so that it
+    stays the same wherever it is used; a row's first position is the count of rows
     in earlier range partitions (one small row per partition, broadcast) plus
     the running count before it in its own partition. Each distinct row then
     expands back into its copies in chunks of at most `chunk` rows, spread
@@ -32,7 +35,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", ch
     tasks. Copies are equal, so which copy takes which position is immaterial.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = written(counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "positions")
     before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_size"))
@@ -63,7 +66,8 @@ def rank_within_groups(df: DataFrame, group: str, value: str, name: str = "rank_
 
     Equal (group, value) rows are first counted (combined map-side), so
     repeated rows cost one row each. The distinct pairs are range-partitioned
-    on (group, value descending): a group may span several partitions. Within
+    on (group, value descending) and written with the number of their partition:
+    a group may span several partitions. Within
     a (partition, group) slice the rows with greater values are a running sum
     of counts, a window bounded by the partition size; the counts of the
     group's slices in earlier partitions (one small row per slice) complete
@@ -71,6 +75,7 @@ def rank_within_groups(df: DataFrame, group: str, value: str, name: str = "rank_
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(F.col(group), F.desc(value)).withColumn("_part", F.spark_partition_id())
+    ranged = written(ranged, "ranks")
     before = Window.partitionBy("_part", group).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     slices = ranged.groupBy("_part", group).agg(F.sum("_n").alias("_slice"))

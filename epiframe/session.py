@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins at
 # runtime (broadcasting a side only once its measured size is under the
@@ -49,3 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a work folder of their own and read back. Every later use
+    sees the same rows, also after an executor is lost, and Spark knows their size."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ from epiframe.functions.weeks import WEEK_LABEL, WEEK_LABEL_W
 from epiframe.plans import jobs
 from epiframe.sources.jdbc import round_trip
 from epiframe.sources.landing import read_landing
+from epiframe.sources.sheet import SHEET_COLUMNS, read_country_csv
 from epiframe.streaming import refresh
 
 # Invented feed records.
@@ -35,6 +36,21 @@ def test_file_ids_read_as_the_file_names(spark, tmp_path):
     assert sorted(r.src_file for r in read_landing(spark, str(root)).collect()) == sorted(names)
 
 
+def test_landed_text_is_not_shuffled(spark, tmp_path):
+    land(tmp_path / "in" / "a.json", *['"A"'] * 500)
+    plan = read_landing(spark, str(tmp_path / "in"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_country_cells_may_hold_line_breaks_and_quotes(spark, tmp_path):
+    rest = "," * (len(SHEET_COLUMNS) - 2)
+    text = f'h,h{rest}\r\n"Two\r\nlines, ""one"" cell",R{rest}\r\n\r\nFive" inch,S{rest}\r\n"open,T{rest}'
+    (tmp_path / "sheet.csv").write_bytes(text.encode())
+    found = read_country_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.country, r.region) for r in found[:2]] == [(2, 'Two\nlines, "one" cell', "R"), (5, 'Five" inch', "S")]
+    assert found[2].line_no == 6
+
+
 def test_old_files_load_after_newer_ones(spark, tmp_path):
     wh = jobs.Warehouse(spark, "late_files", str(tmp_path / "wh"))
     root, progress = tmp_path / "landing", str(tmp_path / "progress")

@@ -159,6 +159,24 @@ def test_group_ranks_match_brute_force(spark, rows, parts):
     assert got == want
 
 
+def test_ranks_and_positions_hold_when_spark_reuses_no_exchange(spark):
+    from epiframe.operators.ranking import rank_within_groups
+
+    count = 300_000
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    value = F.pmod(F.col("id") * 7919, F.lit(count))
+    rows = spark.range(count).select(F.lit("w").alias("g"), value.alias("v"))
+    try:
+        for name, wanted in settings.items():
+            spark.conf.set(name, wanted)
+        assert rank_within_groups(rows, "g", "v").where(F.col("rank_desc") != count - F.col("v")).count() == 0
+        assert with_position(rows, [F.asc("v")]).where(F.col("position") != F.col("v") + 1).count() == 0
+    finally:
+        for name, wanted in before.items():
+            spark.conf.set(name, wanted)
+
+
 def test_stored_keys_are_pruned_to_the_batch_weeks(spark, tiny, tmp_path):
     from epiframe.operators.loading import new_keys_only
 
