@@ -36,6 +36,19 @@ def test_file_ids_read_as_the_file_names(spark, tmp_path):
     assert sorted(r.src_file for r in read_landing(spark, str(root)).collect()) == sorted(names)
 
 
+def test_array_files_load_the_same_rows_as_lines(spark, tmp_path):
+    countries = ['"A"', '"B"', '"A"', "null"]
+    land(tmp_path / "lines" / "f.json", *countries)
+    (tmp_path / "arrays").mkdir()
+    (tmp_path / "arrays" / "f.json").write_text("[" + ", ".join(RECORD % c for c in countries) + "]")
+    found = []
+    for name in ("lines", "arrays"):
+        wh = jobs.Warehouse(spark, f"feed_{name}", str(tmp_path / f"wh_{name}"))
+        refresh.refresh_case_weeks(spark, wh, str(tmp_path / name), str(tmp_path / f"progress_{name}"), arrays=name == "arrays")
+        found.append(sorted(map(tuple, wh.table("case_weeks").collect()), key=str))
+    assert found[0] == found[1] and len(found[0]) == 3
+
+
 def test_landed_text_is_not_shuffled(spark, tmp_path):
     land(tmp_path / "in" / "a.json", *['"A"'] * 500)
     plan = read_landing(spark, str(tmp_path / "in"))._jdf.queryExecution().executedPlan().toString()
