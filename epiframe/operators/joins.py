@@ -25,10 +25,12 @@ def join_trimmed(left: DataFrame, right: DataFrame, left_name: str = "country",
 def latest_week_per_key(facts: DataFrame, key: str = "country", week: str = "year_week",
                         measure: str = "cumulative_count") -> DataFrame:
     """`key, latest_week`: each non-NULL key's greatest week label (text order)
-    among its rows with a non-NULL measure. A grouped aggregate, so a hot key
-    is combined map-side before the shuffle."""
+    among its rows with a non-NULL measure. The few distinct (key, week) pairs are
+    found first, by hashing, since a maximum over text sorts the rows it reads."""
     return (
         facts.where(F.col(key).isNotNull() & F.col(measure).isNotNull())
+        .select(key, week)
+        .distinct()
         .groupBy(key)
         .agg(F.max(week).alias("latest_week"))
     )

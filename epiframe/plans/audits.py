@@ -110,19 +110,17 @@ def flag_existing_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _valid_weekly(landing: DataFrame) -> DataFrame:
-    return feeds.valid_records(feeds.parse_weekly_records(landing))
-
-
 def feed_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Valid landed weekly records whose counts differ from a stored row with the
     same country, week and indicator: revisions an insert-if-new load ignores."""
     t = Tables(spark, folder)
-    recs = _valid_weekly(t.weekly_feed).select(
+    valid = feeds.valid_records(feeds.parse_weekly_records(t.weekly_feed), distinct=False)
+    recs = valid.select(
         "src_file", "line_no", "country", "year_week", "indicator",
         F.col("weekly_count").alias("feed_weekly_count"),
         F.col("cumulative_count").alias("feed_cumulative_count"),
     )
+    recs = feeds.distinct_records(recs)
     stored = t.case_weeks.select(
         F.col("country").alias("_country"),
         F.col("year_week").alias("_year_week"),
