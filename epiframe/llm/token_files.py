@@ -113,7 +113,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
                     if held >= BLOCK_TOKENS:
                         yield block()
                         start, held, keys, arrays = start + held, 0, [], []
-        encoder.forget()
         if keys:
             yield block()
 

@@ -11,12 +11,15 @@ import gc
 import os
 from array import array
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
 LETTERS = regex.compile(r"\p{L}+")
+#: Words of letters that the tokenizer gets as one text.
+LOT = 100
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,6 +27,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _stays_letters(word: str) -> bool:
+    """False where a normalized letter ends in a mark, which joins what follows it."""
+    return word.isascii() or normalize("NFC", word.lower()).isalpha()
+
+
 class WordEncoder:
     """Encodes texts as the tokenizer file would, without added special tokens.
 
@@ -32,40 +40,58 @@ class WordEncoder:
     `keep` words stay in memory.
     """
 
-    def __init__(self, path: str, spaced: bool, keep: int = 300_000):
+    def __init__(self, path: str, spaced: bool, keep: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.space = " " if spaced else ""
         self.spaced, self.keep = spaced, keep
         self.words: dict[str, bytes | None] = {}
-        self.heads: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        #: Which tokens begin a word, or end one where spaces are dropped.
+        self.edge = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.edge[i] = token.startswith("Ġ") if spaced else token.endswith("</w>")
 
     def _library(self, texts: list[str]) -> list[bytes]:
         kind = "H" if self.dtype.itemsize == 2 else "I"
         return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _spelled(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters: many at once as one text, which is cut
+        at the edges of words. Where the edges don't match, each word by itself."""
+        out = []
+        lots = [words[i : i + LOT] for i in range(0, len(words), LOT)]
+        for lot, ids in zip(lots, self._library([self.space + " ".join(lot) for lot in lots]), strict=True):
+            edges = np.flatnonzero(self.edge[np.frombuffer(ids, self.dtype)])
+            if len(edges) == len(lot):
+                at = ((edges + (not self.spaced)) * self.dtype.itemsize).tolist()
+                at = [*at, len(ids)] if self.spaced else [0, *at]
+                out += [ids[a:b] for a, b in zip(at, at[1:])]
+            else:
+                out += self._library([self.space + word for word in lot])
+        return out
+
     def _learn(self, new: set[str]) -> None:
         """Add the ids of new words, or None where a text must be encoded whole."""
-        plain, split = [], {}
-        for word in new:
-            if word.isalpha():
-                plain.append(word)
-            elif self.spaced and (not word or word[0].isspace()):
+        plain, whole, split = set(filter(str.isalpha, new)), [], []
+        for word in new - plain:
+            if self.spaced and (not word or word[0].isspace()):
                 self.words[word] = None  # spaces in a row depend on each other
+                continue
+            # Letters end where an ASCII mark, digit or line break follows, so
+            # "word" serves "word," and "word." as well.
+            run = LETTERS.match(word)
+            if run and word[run.end() : run.end() + 1].isascii() and _stays_letters(run[0]):
+                split.append((word, run[0], word[run.end() :]))
             else:
-                # Letters end where an ASCII mark, digit or line break follows, so
-                # "word" serves "word," and "word." as well.
-                run = LETTERS.match(word)
-                cut = run.end() if run and word[run.end() : run.end() + 1].isascii() else len(word)
-                split[word] = cut
-        heads = {word[:cut] for word, cut in split.items()}.union(plain) - self.heads.keys()
-        tails = {word[cut:] for word, cut in split.items()} - self.tails.keys()
-        self.heads.update(zip(heads, self._library([self.space + word for word in heads]), strict=True))
-        self.tails.update(zip(tails, self._library(list(tails)), strict=True))
-        self.words.update(zip(plain, map(self.heads.__getitem__, plain), strict=True))
-        for word, cut in split.items():
-            self.words[word] = self.heads[word[:cut]] + self.tails[word[cut:]]
+                whole.append(word)
+        plain.update(head for _, head, _ in split)
+        heads = list(plain - self.words.keys())
+        tails = list({tail for _, _, tail in split} - self.tails.keys())
+        self.words.update(zip(heads, self._spelled(heads), strict=True))
+        self.words.update(zip(whole, self._library([self.space + word for word in whole]), strict=True))
+        self.tails.update(zip(tails, self._library(tails), strict=True))
+        self.words.update((word, self.words[head] + self.tails[tail]) for word, head, tail in split)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids for each text."""
@@ -81,9 +107,9 @@ class WordEncoder:
             gc.enable()
 
     def forget(self) -> None:
-        """Free the words at the end of a task; the worker may get other work."""
-        for known in (self.words, self.heads, self.tails):
-            known.clear()
+        """Free the words, for other work that the worker may get."""
+        self.words.clear()
+        self.tails.clear()
 
     def _joined(self, text: str, start: bytes, words: list[str]) -> bytes:
         try:

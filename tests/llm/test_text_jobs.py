@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from epiframe.llm import hnsw, ngram_join, packing, repeated_passages, simhash_leaks, token_counts, token_files, toxicity, url_filter, warc
+from epiframe.llm.tokens import WordEncoder
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ré", "su") for b in ("ton", "ver", "nix", "pal", "dü", "gor")]
 
@@ -39,6 +40,19 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.mark.parametrize("name, spaced", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_words_encoded_once_give_the_ids_of_whole_texts(name, spaced):
+    # Made-up texts: letters that change length in lower case or when composed,
+    # next to marks, digits, spaces and special strings.
+    rng = random.Random(3)
+    chars = "ab Zé\u0301İ'sςΣ,.1<|\n\t日ẞﬁ\u00a0\u200d\ufb1d  "
+    texts = ["".join(rng.choice(chars) for _ in range(rng.randrange(40))) for _ in range(1000)]
+    texts += ["xİ, yİ.", "it's WE'LL", "a<|endoftext|>b", " two  spaces ", ""]
+    whole = Tokenizer.from_file(tokenizer(name))
+    found = WordEncoder(tokenizer(name), spaced).encode(texts)
+    assert [ids.tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_counts_are_the_librarys(docs):
     path = tokenizer("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
