@@ -26,6 +26,8 @@ from epiframe.tables import read_table
 
 BATCH_CHARS = 2_000_000
 BLOCK_TOKENS = 1 << 20
+#: Words whose ids a worker keeps from task to task, about 300 MB.
+KEPT_WORDS = 1_500_000
 
 BLOCK = T.StructType(
     [
@@ -92,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        encoder = word_encoder(tokenizer, spaced)
+        encoder = word_encoder(tokenizer, spaced, KEPT_WORDS)
         keys: list = []
         arrays: list[np.ndarray] = []
         held = 0

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 LETTERS = regex.compile(r"\p{L}+")
 #: Words of letters that the tokenizer gets as one text.
 LOT = 100
+KEPT_WORDS = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,7 +41,7 @@ class WordEncoder:
     `keep` words stay in memory.
     """
 
-    def __init__(self, path: str, spaced: bool, keep: int = 600_000):
+    def __init__(self, path: str, spaced: bool, keep: int = KEPT_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.space = " " if spaced else ""
@@ -119,10 +120,10 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str, spaced: bool) -> WordEncoder:
+def word_encoder(path: str, spaced: bool, keep: int = KEPT_WORDS) -> WordEncoder:
     """The worker's encoder for a file, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-    return WordEncoder(path, spaced)
+    return WordEncoder(path, spaced, keep)
 
 
 def by_size(texts: list[str], most: int):
