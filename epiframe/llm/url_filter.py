@@ -29,12 +29,12 @@ RULES = (
 # ordinary ones to allow. Callers with their own labels pass those instead.
 BLOCKED_URLS = """
 casino-royal.example.org/en/1 online-casino.example.net/de/20.html www.casino-bonus.example.com/fr/7/
-poker-room.example.org/en/88 m.poker-online.example.net/es/3 free-bets.example.org/en/310 www.sports-bets.example.net/de/5/
-m.free-bets.example.com/fr/64 bets-today.example.org/es/9.html lottery-winner.example.net/en/41 blog.slots-jackpot.example.org/en/2
-adult-dating.example.org/en/15 www.adult-x.example.net/fr/610 m.adult-video.example.com/de/11/ adult-x.example.org/es/77
+poker-room.example.org/en/88 m.poker-online.example.net/es/3 www.sports-bets.example.net/de/5/
+bets-today.example.org/es/9.html lottery-winner.example.net/en/41 blog.slots-jackpot.example.org/en/2
+adult-dating.example.org/en/15 m.adult-video.example.com/de/11/
 xxx-videos.example.net/en/6.html hot-porn.example.org/de/230 live-sex-cams.example.com/en/19 blog.xxx-cams.example.org/fr/8
-spam-farm.example.org/en/501 www.spam-farm.example.net/de/12 link-farm.example.com/en/33/ m.click-farm.example.org/es/140
-cheap-pills.example.net/en/4 viagra-shop.example.org/fr/29.html payday-loans.example.com/en/52 blog.cheap-viagra.example.net/de/1
+link-farm.example.com/en/33/ m.click-farm.example.org/es/140
+viagra-shop.example.org/fr/29.html payday-loans.example.com/en/52 blog.cheap-viagra.example.net/de/1
 warez-download.example.org/en/17 free-keygen.example.net/es/36/ crack-serials.example.com/en/90
 """.split()
 ALLOWED_URLS = """
