@@ -103,9 +103,21 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return total
 
 
+def first_joined(near: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric graph the first one it is joined to, over any
+    number of links."""
+    first = np.full(len(near), -1)
+    for node in range(len(near)):
+        new = np.array([node]) if first[node] < 0 else np.empty(0, np.int64)
+        while len(new):
+            first[new] = node
+            new = np.flatnonzero(near[new].any(axis=0) & (first < 0))
+    return first
+
+
 def _links(threshold: float):
-    """Links of each document within a pair of blocks, and a linked document with
-    a smaller key to hang it on."""
+    """Links of each linked document within a pair of blocks, and the smallest key
+    among all documents there that it is joined to, directly or through others."""
 
     def compared(table: pa.Table) -> pa.Table:
         keys, copies = table["key"].to_pylist(), np.array(table["copies"].to_pylist(), np.int64)
@@ -114,20 +126,17 @@ def _links(threshold: float):
         sides = [np.flatnonzero(block == b) for b in (table["low"][0].as_py(), table["high"][0].as_py())]
         out = []
         if all(len(s) for s in sides):
-            same = table["low"][0].as_py() == table["high"][0].as_py()
             left, right = sides
             common = common_counts([sets[i] for i in left], [sets[i] for i in right])
             sizes = np.array([len(s) for s in sets], np.float64)
-            near = common >= threshold * (sizes[left][:, None] + sizes[right] - common) - 1e-6
-            if same:
-                np.fill_diagonal(near, False)
-            for one, other, links in ((left, right, near), *([] if same else [(right, left, near.T)])):
-                names = [keys[i] for i in other]
-                ranks = np.argsort(np.argsort(np.array(names, object)))
-                for i, row in zip(one, links, strict=True):
-                    if row.any():
-                        linked = np.flatnonzero(row)
-                        out.append((keys[i], int(copies[other[linked]].sum()), names[linked[np.argmin(ranks[linked])]]))
+            linked = np.zeros((len(keys), len(keys)), bool)
+            linked[np.ix_(left, right)] = common >= threshold * (sizes[left][:, None] + sizes[right] - common) - 1e-6
+            linked |= linked.T
+            np.fill_diagonal(linked, False)
+            order = np.array(sorted(range(len(keys)), key=keys.__getitem__))
+            first = order[first_joined(linked[np.ix_(order, order)])]
+            links = linked @ copies
+            out = [(keys[i], int(links[i]), keys[j]) for i, j in zip(order, first, strict=True) if links[i]]
         columns = zip(*out, strict=True) if out else [(), (), ()]
         kinds = (pa.binary(), pa.int64(), pa.binary())
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "links", "other"])

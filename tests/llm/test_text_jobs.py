@@ -120,6 +120,23 @@ def test_near_duplicates_are_exactly_those_alike_enough(docs, texts):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [400, 2])
+def test_chains_of_near_duplicates_are_one_class_in_every_key_order(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    rng, chains = random.Random(5), []
+    for _ in range(24):
+        words = prose(rng, 150).split()
+        chains.append([" ".join(words)])
+        for place in (20, 70, 120):  # neighbours in the chain are alike enough, others are not
+            words[place : place + 10] = prose(rng, 10).split()
+            chains[-1].append(" ".join(words))
+    orders = {tuple(np.argsort([hashlib.md5(t.encode()).digest() for t in chain])) for chain in chains}
+    assert len(orders) > 12
+    rows = [(4 * i + k, text) for i, chain in enumerate(chains) for k, text in enumerate(chain)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 4 * 4 and r.n_links == (1, 2, 2, 1)[r.doc_id % 4] for r in found)
+
+
 def test_leaked_items_are_found_and_nothing_else(spark, docs, texts):
     words, more = texts[8].split(), texts[9].split()
     changed = [*more[10:57], "other", *more[58:60]]
