@@ -13,7 +13,7 @@ from epiframe.llm.ngram_join import near_duplicates
 from epiframe.llm.packing import pack_documents
 from epiframe.llm.repeated_passages import remove_repeats
 from epiframe.llm.simhash_leaks import find_leaks
-from epiframe.llm.storage import BATCH_ROWS, saved
+from epiframe.llm.storage import BATCH_ROWS, saved, text_key
 from epiframe.llm.tokens import tokenizer_path
 from epiframe.llm.toxicity import fit_toxicity, toxicity
 from epiframe.tables import read_table
@@ -35,15 +35,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity(F.col("text"), model) < 0.3)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, doc): each document under a number of its own, as ids can be
+    missing or repeat. Written, so that the numbers stay."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("doc")), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id.
 
-    Rows that repeat an id stay together; rows without an id all stay.
+    Copies of a text are a group too, whatever their ids. Empty texts all stay.
     """
     _whole_texts(spark)
-    found = near_duplicates(docs)
-    extra = found.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    # Texts without a word are like no other, but copies of them are still copies.
+    group = F.when(F.col("n_links") > 0, F.col("class_id").cast("string").cast("binary")).otherwise(F.col("key"))
+    found = near_duplicates(rows.select("doc_id", "doc.text")).where(F.col("key") != text_key(F.lit("")))
+    found = found.select("doc_id", group.alias("group")).join(rows.select("doc_id", F.col("doc.doc_id").alias("id")), "doc_id")
+    found = saved(found, "near-duplicate-groups")
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+    extra = found.join(first.select("first.doc_id"), "doc_id", "left_anti")
+    return rows.join(extra, "doc_id", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,8 +79,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     _whole_texts(spark)
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = find_leaks(rows.select("doc_id", "doc.text"), read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return rows.join(leaks, "doc_id", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

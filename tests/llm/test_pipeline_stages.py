@@ -53,6 +53,20 @@ def test_stages_remove_what_they_name_and_keep_the_rest(spark, folder):
     assert clean.columns == single.columns == cut.columns == left.columns == docs.columns
 
 
+def test_documents_count_by_row_where_ids_repeat_or_are_missing(spark, folder):
+    path, _ = folder
+    rng = random.Random(12)
+    twice, nameless, other, symbols = prose(rng, 80), prose(rng, 80), prose(rng, 80), "+-*/ =<>" * 40
+    item = spark.read.parquet(f"{path}/benchmark.parquet").where("item_id = 1").first().text
+    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (2, twice), (2, other), (3, symbols), (4, symbols)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    single = pipeline.drop_near_duplicates(spark, docs, path)
+    wanted = [(1, twice), (2, other), (3, symbols), (None, nameless)]
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(wanted, key=str)
+    leaky = spark.createDataFrame([(None, f"{other} {item}"), (None, other), (5, item), (5, twice)], docs.schema)
+    assert sorted(map(tuple, pipeline.drop_leaks(spark, leaky, path).collect()), key=str) == [(5, twice), (None, other)]
+
+
 def test_stages_accept_no_documents(spark, folder):
     path, _ = folder
     docs = spark.read.parquet(f"{path}/documents.parquet").limit(0)
