@@ -104,14 +104,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, each: int) -> tuple[list
     """Texts and labels of at most `each` toxic and `each` clean documents.
 
     Documents are picked by a hash of their id. Labels that contradict each other
-    count as toxic; documents without a text or label are not picked.
+    count as toxic; documents without a text or label are not picked. Where rows
+    repeat an id, the first of their texts in order stands for it.
     """
     by_id = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     picked = [by_id.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(each) for kind in (0, 1)]
     chosen = picked[0].unionByName(picked[1])
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    found = rows.select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    found = rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
     return found["text"].to_pylist(), found["toxic"].to_pylist()
 
 

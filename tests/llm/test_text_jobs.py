@@ -186,6 +186,12 @@ def test_toxicity_holds_on_unseen_texts():
     assert toxicity.fit([], []).score("") < 0.3
 
 
+def test_toxicity_learns_from_one_text_of_each_id(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(docs, labels, 5) == (["text 0", "other"], [1, 0])
+
+
 def test_url_rules_and_parts(spark):
     urls = [("http://WWW.Example.com/en/1?x", "allow", "www.example.com/en/"), ("x://a.example.com/en/", "block", "example.com/en/"),
             ("http://b.net/es/#t", "block", "net/es/"), ("http://c.com", None, None), (None, None, None), ("c.com/en/", None, None)]
