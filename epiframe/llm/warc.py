@@ -222,16 +222,35 @@ def head_field(name: str) -> Column:
     return F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archives back and describe each record: its
-    page, size and digest of the full payload, type, and the page it refers to."""
-    path = f"{new_work_dir(spark, 'archives')}/warc"
-    write_archives(read_table(spark, folder, "pages"), path)
+def base32_sha1(content: Column) -> Column:
+    """SHA-1 of a binary column in base 32, as archives state it."""
+    digits = F.sha1(content)
+    # Five hexadecimal digits are four of base 32.
+    parts = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
+def described(records: DataFrame) -> DataFrame:
+    """For each record of a page archive its page, size and digest of the full
+    payload, type, and the page it refers to.
+
+    Size and digest are those of the payload itself; only revisits, which carry
+    none, are taken at their word.
+    """
     page = lambda name: F.nullif(F.regexp_extract(head_field(name), r"<urn:page:(-?\d*)>", 1), F.lit("")).cast("bigint")
-    return read_archives(spark, path).select(
+    revisit = F.coalesce(head_field("WARC-Type") == "revisit", F.lit(False))
+    stated = F.substring_index(head_field("WARC-Payload-Digest"), ":", -1)
+    return records.select(
         page("WARC-Record-ID").alias("page_id"),
-        head_field("X-Payload-Length").cast("bigint").alias("payload_bytes"),
-        F.substring_index(head_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        F.when(revisit, head_field("X-Payload-Length").cast("bigint")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, stated).otherwise(base32_sha1(F.col("payload"))).alias("payload_digest"),
         head_field("WARC-Type").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
     )
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe each record."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    write_archives(read_table(spark, folder, "pages"), path)
+    return described(read_archives(spark, path))

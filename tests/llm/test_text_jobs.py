@@ -1,5 +1,6 @@
 """The text jobs against plain versions of the same questions, on small invented rows."""
 
+import base64
 import hashlib
 import os
 import random
@@ -163,6 +164,19 @@ def test_archives_return_pages_that_hold_record_marks(spark, tmp_path):
     assert sum("WARC-Type: revisit" in r["head"] for r in records) == len(pages) - len(latest)
 
 
+def test_archived_payloads_are_measured_and_hashed_as_read_back(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, "same"), (2, None, "same"), (3, None, "é"), (4, None, None)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    records = warc.read_archives(spark, str(tmp_path / "w"))
+    digest = lambda payload: base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    found = lambda rows: {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.described(rows).collect()}
+    whole = {1: (4, digest(b"same")), 2: (4, digest(b"same")), 3: (2, digest("é".encode())), 4: (0, digest(b""))}
+    assert found(records) == whole
+    # Payloads damaged on purpose; page 1 is a revisit and has none.
+    damaged = records.withColumn("payload", F.lit(b"damaged"))
+    assert found(damaged) == {i: whole[1] if i == 1 else (7, digest(b"damaged")) for i in whole}
+
+
 def test_neighbours_match_an_exhaustive_search(spark):
     points = np.random.default_rng(1).normal(size=(1500, 16))
     points[700:760] = points[3]
