@@ -1,10 +1,10 @@
 """Near-duplicate documents: all pairs whose word shingles are alike enough.
 
-Candidates come from an LSH forest. Each tree sorts documents by a sequence of
-MinHash values, and those that share a prefix of it meet. The prefix starts at
-its full depth and is shortened until a pair at the threshold meets in some tree
-with the wanted probability. Documents connected by meetings form a candidate
-group; within it, every pair is checked exactly on its shingle sets.
+Candidates come from banded MinHash values. Each band (`TREES` of them) has a
+sequence of values, and documents that agree in all of one band's values meet. The
+bands have one length, the longest at which a pair at the threshold still meets
+somewhere with the wanted probability. Documents connected by meetings form a
+candidate group; within it, every pair is checked exactly on its shingle sets.
 """
 
 from __future__ import annotations
