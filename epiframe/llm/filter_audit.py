@@ -155,7 +155,7 @@ def _through_tries(last: bool):
     return settle
 
 
-def prefix_keys(texts: DataFrame, limit: int = TRIE_BYTES, first: int = 16) -> DataFrame:
+def prefix_keys(texts: DataFrame, limit: int, first: int = 16) -> DataFrame:
     """`texts` with a `key`: the start of the text, made eight times as long for as long
     as texts of more than `limit` bytes share it."""
     keyed, length = texts.withColumn("key", F.substring("text", 1, first)), first
@@ -168,7 +168,7 @@ def prefix_keys(texts: DataFrame, limit: int = TRIE_BYTES, first: int = 16) -> D
             return keyed
         length *= 8
         longer = F.when(F.col("crowded"), F.substring("text", 1, length)).otherwise(F.col("key"))
-        keyed = keyed.join(crowded, "key", "left").withColumn("key", longer).drop("crowded")
+        keyed = keyed.join(crowded, "key", "left").withColumn("key", longer).select(*texts.columns, "key")
 
 
 def filter_failures(docs: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def filter_failures(docs: DataFrame) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
     )
     flags = saved(read.mapInArrow(_through_tries(last=False), FLAGS), "filter-flags")
-    open_rows = prefix_keys(flags.where(F.col("text").isNotNull()))
+    open_rows = prefix_keys(flags.where(F.col("text").isNotNull()), TRIE_BYTES)
     met = open_rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_through_tries(last=True), FLAGS)
     return flags.where(F.col("text").isNull()).unionByName(saved(met, "filter-flags")).drop("text")
 
