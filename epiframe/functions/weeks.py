@@ -91,6 +91,12 @@ def is_existing_week(label: Column | str) -> Column:
     return F.coalesce(format_year_week(parse_iso_week(label)) == label, F.lit(False))
 
 
+def monday_of_label(label: Column | str) -> Column:
+    """The Monday of `2020-31` or `2020-W31`; NULL for labels naming no existing week."""
+    plain = F.replace(_col(label), F.lit("-W"), F.lit("-"))
+    return F.when(_col(label).rlike(WEEK_LABEL) | _col(label).rlike(WEEK_LABEL_W), F.when(is_existing_week(plain), parse_iso_week(plain)))
+
+
 def day_first_text(day: Column | str) -> Column:
     """A date written `DD-MM-YYYY`."""
     return F.date_format(_col(day), "dd-MM-yyyy")

@@ -29,6 +29,7 @@ from ..schemas import (
     WEEKLY_KEY,
     names,
 )
+from ..session import finished
 from ..sources import feeds, sheet
 from .report import icu_case_panel, peak_rows, scatter_points
 
@@ -147,12 +148,6 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
     return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` completed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 def _insert_once(wh: Warehouse, rows: DataFrame, table: str, run: str) -> None:
     """Append the saved rows of a run, also if the run was stopped and repeated.
 
@@ -161,7 +156,7 @@ def _insert_once(wh: Warehouse, rows: DataFrame, table: str, run: str) -> None:
     may write to a table.
     """
     path = f"{run}-size-before-{table}"
-    if not _finished(wh.spark, path):
+    if not finished(wh.spark, path):
         wh.table(table).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     before, now, added = wh.spark.read.parquet(path).first()[0], wh.table(table).count(), rows.count()
     if now == before:
@@ -192,7 +187,7 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
     # A repeated run appends what its first attempt chose: by now the stored keys
     # may hold those very rows.
     path = f"{run_dir}/appended-{load_id.rpartition('#')[2]}"
-    if not _finished(spark, path):
+    if not finished(spark, path):
         out.write.mode("overwrite").parquet(path)
         if counts is not None:
             counts["appended"] = int(appended_count.get["rows"])

@@ -51,6 +51,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` completed."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows written to a work folder of their own and read back. Every later use
     sees the same rows, also after an executor is lost, and Spark knows their size."""
