@@ -21,19 +21,27 @@ from .numbers import DECIMAL_TEXT, INTEGER_TEXT
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_body(body: Column | str) -> Column:
+def parse_body(body: Column | str, keys: list[str]) -> Column:
     """Body text as a VARIANT; NULL when the whole of it is not one JSON value.
 
-    The parser stops at the end of the first value and ignores what follows. It is
-    therefore given an array of the body and the body's length: only if the body
-    is one value are there exactly two elements, the second being that length. An
-    object that repeats a key is ambiguous and counts as invalid.
+    The parser stops at the end of the first value and ignores what follows. Where the
+    first closing brace ends the body, nothing can follow, and the body is parsed as it is.
+    Otherwise the parser is given an array of the body and the body's length: only if the
+    body is one value are there exactly two elements, the second being that length.
+
+    Of a key that an object repeats, the last value counts. The parser refuses such
+    objects, so those alone are read again for their `keys`.
     """
     body = F.col(body) if isinstance(body, str) else body
+    flat = F.octet_length(F.substring_index(body, "}", 1)) + 1 == F.octet_length(body)
     size = F.length(body)
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), size.cast("string"), F.lit("]")))
+    pair = F.concat(F.lit("["), body, F.lit(","), size.cast("string"), F.lit("]"))
+    both = F.try_parse_json(pair)
     whole = (F.try_variant_get(both, "$[1]", "bigint") == size) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    parsed = F.when(flat, F.try_parse_json(body)).when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    parts = F.from_json(pair, "array<string>")
+    last = F.from_json(body, ", ".join(f"`{k}` variant" for k in keys))
+    return F.coalesce(parsed, F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == size.cast("string")), F.try_parse_json(F.to_json(last))))
 
 
 def is_object(body: Column | str, parsed: Column | str) -> Column:

@@ -60,7 +60,7 @@ def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
 
 def _object_records(landing: DataFrame, keys: list[str]) -> DataFrame:
     """Records whose body is a JSON object, with the per-key field columns."""
-    parsed = landing.withColumn("_json", parse_body("body"))
+    parsed = landing.withColumn("_json", parse_body("body", keys))
     parsed = parsed.withColumn("_is_object", is_object("body", "_json")).drop("body")
     fields = with_fields(parsed, "_json", keys).drop("_json")
     return feeds.fence(fields).where("_is_object")

@@ -276,18 +276,21 @@ def quarantine_rejected_records(spark: SparkSession, weekly_landing: DataFrame,
 
 
 def write_partitioned_by_week(spark: SparkSession, facts: DataFrame, out: str) -> DataFrame:
-    """Write weekly rows partitioned by year_week (NULL labels in their own
+    """Write weekly rows partitioned by week label (NULL labels in their own
     partition) and read them back; a filter on year_week then reads one folder.
 
-    The rebalance hint lets adaptive execution size the write tasks: rows of a
+    Folders are named by the label behind a letter, as an empty name would be read as
+    NULL. The rebalance hint lets adaptive execution size the write tasks: rows of a
     week go together, large weeks are split and small ones combined, so the
     write neither makes one file per task per week nor one task per week."""
-    columns = names(CASE_WEEKS)
-    facts.select(*columns).hint("rebalance", "year_week").write.mode("overwrite").partitionBy(
-        "year_week"
-    ).parquet(out)
-    schema = ", ".join(f"`{n}` {t}" for n, t in CASE_WEEKS)
-    return spark.read.schema(schema).parquet(out).select(*columns)
+    folder = F.concat(F.lit("w"), "year_week").alias("week")
+    facts.select(*[c for c in names(CASE_WEEKS) if c != "year_week"], folder).hint("rebalance", "week").write.mode(
+        "overwrite"
+    ).partitionBy("week").parquet(out)
+    schema = ", ".join(f"`{n}` {t}" for n, t in CASE_WEEKS if n != "year_week")
+    stored = spark.read.schema(f"{schema}, week string").parquet(out)
+    label = F.substring("week", 2, 1 << 30)
+    return stored.select(*[label.alias(c) if c == "year_week" else F.col(c) for c in names(CASE_WEEKS)])
 
 
 REPORT_SETS = {

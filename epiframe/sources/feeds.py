@@ -43,7 +43,7 @@ def fence(df: DataFrame) -> DataFrame:
 
 
 def _with_parsed(landing: DataFrame, keys: list[str]) -> DataFrame:
-    parsed = landing.withColumn(_JSON, parse_body("body"))
+    parsed = landing.withColumn(_JSON, parse_body("body", keys))
     parsed = parsed.withColumn(_OBJ, is_object("body", _JSON))
     return with_fields(parsed, _JSON, keys)
 

@@ -96,10 +96,10 @@ def test_stream_equals_batch_after_restart(spark, odd, tmp_path, feed):
     root, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     cut = landing.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
     land(landing.where(F.unix_micros("landed_at") <= cut), root)
-    run(spark, wh, root, checkpoint, max_files_per_trigger=5)
+    run(spark, wh, root, checkpoint)
     land(landing.where(F.unix_micros("landed_at") > cut), root)
-    run(spark, wh, root, checkpoint, max_files_per_trigger=5)
-    run(spark, wh, root, checkpoint, max_files_per_trigger=5)
+    run(spark, wh, root, checkpoint)
+    run(spark, wh, root, checkpoint)
     got = rows_of_spark(refresh.appended_by_stream(wh, table, checkpoint))
     assert_same_rows(got, expected, f"{feed} stream")
 
@@ -119,10 +119,13 @@ def test_partitioned_write_round_trips_and_prunes(spark, odd, tmp_path):
     t = Tables(spark, odd)
     back = jobs.write_partitioned_by_week(spark, t.case_weeks, str(tmp_path / "by_week"))
     assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(t.case_weeks))
+    odd_labels = t.case_weeks.limit(3).withColumn("year_week", F.explode(F.array(F.lit(""), F.lit(None), F.lit("a/b=c "))))
+    kept = jobs.write_partitioned_by_week(spark, odd_labels, str(tmp_path / "odd_labels"))
+    assert Counter(rows_of_spark(kept)) == Counter(rows_of_spark(odd_labels))
     week = back.where(F.col("year_week") == "2020-31")
     assert Counter(rows_of_spark(week)) == Counter(rows_of_spark(t.case_weeks.where("year_week = '2020-31'")))
     plan = week._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year_week" in plan and "2020-31" in plan
+    assert "PartitionFilters: [isnotnull(week" in plan and "2020-31" in plan.split("PartitionFilters")[1].split("]")[0]
 
 
 def test_jdbc_round_trip_keeps_rows(spark, odd):

@@ -1,5 +1,6 @@
 """Loading from real files: ids, late files, strict text forms and stopped runs."""
 
+import json
 import os
 
 import pytest
@@ -64,6 +65,19 @@ def test_country_cells_may_hold_line_breaks_and_quotes(spark, tmp_path):
     assert found[2].line_no == 6
 
 
+def test_files_landed_at_one_time_count_in_order_of_their_names(spark, tmp_path):
+    wh = jobs.Warehouse(spark, "equal_times", str(tmp_path / "wh"))
+    root = tmp_path / "landing"
+    names = [f"{n}/{i}.json" for i, n in enumerate("dbface")]
+    for name in names:
+        land(root / name, '"A"')
+        text = (root / name).read_text()
+        (root / name).write_text(text.replace('"source": "s"', f'"source": "{name}"'))
+        os.utime(root / name, (1_600_000_000, 1_600_000_000))
+    refresh.refresh_case_weeks(spark, wh, str(root), str(tmp_path / "progress"))
+    assert [r.source for r in wh.table("case_weeks").collect()] == [min(names)]
+
+
 def test_old_files_load_after_newer_ones(spark, tmp_path):
     wh = jobs.Warehouse(spark, "late_files", str(tmp_path / "wh"))
     root, progress = tmp_path / "landing", str(tmp_path / "progress")
@@ -84,17 +98,25 @@ def test_old_files_load_after_newer_ones(spark, tmp_path):
         ('{"a":1},{"b":2}', False),
         ('{"a":1},10', False),
         ('{"a":1}],[1', False),
-        ('{"a":1,"a":2}', False),
+        ('{"a":1,"a":2}', True),
+        ('{"a":1,"a":2} junk', False),
+        ('{"a":1,"a":{"b":2}},{"b":2}', False),
         ("[1]", False),
         ("", False),
         (None, False),
     ],
 )
 def test_only_one_whole_object_is_a_record(spark, body, accepted):
-    row = spark.createDataFrame([(body,)], "body string").withColumn("v", parse_body("body"))
+    row = spark.createDataFrame([(body,)], "body string").withColumn("v", parse_body("body", ["a"]))
     assert bool(row.select(is_object("body", "v").alias("ok")).first().ok) == accepted
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    bodies = ['{"a":1,"b":"x","a":"2"}', '{"b":null,"a":1,"a":null}', '{"a":{"c":"}"},"a":[3]}', '{"b":{"c":"}"},"a":3}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.to_json(parse_body("body", ["a", "b"])).alias("v"))
+    assert [json.loads(r.v) for r in rows.collect()] == [json.loads(b) for b in bodies]
+
+
 @pytest.mark.parametrize(("pattern", "text"), [(WEEK_LABEL, "2020-31"), (WEEK_LABEL_W, "2020-W31"), (DECIMAL_TEXT, "48.0")])
 def test_text_forms_end_where_the_text_ends(spark, pattern, text):
     rows = spark.createDataFrame([(text,), (text + "\n",)], "t string").select(F.col("t").rlike(pattern).alias("ok"))
