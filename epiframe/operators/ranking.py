@@ -115,3 +115,12 @@ def argmax_row_per_group(df: DataFrame, keys: list[str], measure: str, tie_break
         keys,
         [F.negative(F.col(measure)), F.col(tie_break)],
     )
+
+
+def average_ranks(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """The rank of `value` within each `group`, largest first, as a double; equal values
+    share the mean of the places they take. Groups are never gathered in one task."""
+    ranked = rank_within_groups(df, group, value, "_rank")
+    ties = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_ties"))
+    joined = ranked.join(ties, [group, value])
+    return joined.select(*df.columns, (F.col("_rank") + (F.col("_ties") - 1) / 2).alias(name))

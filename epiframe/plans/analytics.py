@@ -275,6 +275,27 @@ FROM pairs WHERE cases_per_100000 IS NOT NULL
 """
 
 
+def deaths_rate_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every week's countries ranked by cumulative deaths per 100,000, over the stored
+    rows that count deaths; rank 1 is the highest and ties share a rank."""
+    t = Tables(spark, folder)
+    deaths = t.case_weeks.where("indicator = 'deaths' AND year_week IS NOT NULL").select("year_week", "country", "cumulative_count")
+    people = t.country_profiles.select(F.col("country").alias("_name"), "population")
+    rate = num.per_capita_rate("cumulative_count", "population").alias("deaths_per_100000")
+    pairs = join_trimmed(deaths, people, "country", "_name").select("year_week", "country", rate)
+    return rank_within_groups(pairs.where(F.col("deaths_per_100000").isNotNull()), "year_week", "deaths_per_100000", "rank_desc")
+
+
+DEATHS_RATE_RANKINGS_SQL = """
+WITH pairs AS (
+  SELECT f.year_week, f.country, f.cumulative_count::DOUBLE / d.population::DOUBLE * 100000 AS deaths_per_100000
+  FROM case_weeks f JOIN country_profiles d ON trim(f.country, ' ') = trim(d.country, ' ')
+  WHERE f.year_week IS NOT NULL AND f.indicator = 'deaths' AND d.population <> 0 AND f.cumulative_count IS NOT NULL
+)
+SELECT *, rank() OVER (PARTITION BY year_week ORDER BY deaths_per_100000 DESC) AS rank_desc FROM pairs
+"""
+
+
 def approx_rate_quantiles_by_week(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Per week: the exact number of known rates and approximate median and 90th
     percentile (Greenwald-Khanna summaries merged across partitions; rank error
