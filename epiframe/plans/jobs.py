@@ -31,7 +31,7 @@ from ..schemas import (
 )
 from ..session import finished
 from ..sources import feeds, sheet
-from .report import icu_case_panel, peak_rows, scatter_points
+from .report import icu_case_panel, panel, peak_rows, scatter_points
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = [
@@ -300,12 +300,11 @@ REPORT_SETS = {
 }
 
 
-def publish_report_data_sets(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Build the report panel once, write it, and write the five chart data
-    sets derived from the written panel, each to its own folder below `out`.
-    Returns the panel as written."""
-    icu_case_panel(spark, folder).write.mode("overwrite").parquet(f"{out}/panel")
-    p = spark.read.parquet(f"{out}/panel")
+def publish_panel(rows: DataFrame, out: str) -> DataFrame:
+    """Write a report panel and the five chart data sets derived from the written
+    panel, each to its own folder below `out`. Returns the panel as written."""
+    rows.write.mode("overwrite").parquet(f"{out}/panel")
+    p = rows.sparkSession.read.parquet(f"{out}/panel")
     for name, (x, y) in REPORT_SETS.items():
         scatter_points(p, x, y).write.mode("overwrite").parquet(f"{out}/{name}")
     peak_rows(p, "covid_cases").write.mode("overwrite").parquet(f"{out}/peak_cases_week")
@@ -313,6 +312,21 @@ def publish_report_data_sets(spark: SparkSession, folder: str, out: str) -> Data
     return p
 
 
+def publish_report_data_sets(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Publish the report of the stored tables in `folder`."""
+    return publish_panel(icu_case_panel(spark, folder), out)
+
+
+def refresh_and_report(wh: Warehouse, sheet_lines: DataFrame, weekly_landing: DataFrame, hospital_landing: DataFrame,
+                       run_dir: str, out: str) -> DataFrame:
+    """The whole run: load the sheet and both feeds into the stored tables, then publish the
+    report of the updated tables below `out`. Returns its panel. A second run on the same
+    landing appends nothing and publishes the same rows."""
+    load_cases_and_countries(wh, sheet_lines, weekly_landing, run_dir)
+    load_hospital_records(wh, hospital_landing, f"{run_dir}/hospital")
+    return publish_panel(panel(*[wh.table(t) for t in ("country_profiles", "case_weeks", "icu_weeks")]), out)
+
+
 def append_rows_by_name(spark: SparkSession, rows: DataFrame, table: str, times: int = 1) -> DataFrame:
     """Append `rows` to a catalog table `times` times, matching columns by name."""
     for _ in range(times):

@@ -158,6 +158,18 @@ def test_published_sets_equal_their_queries(spark, sf001, tmp_path):
         assert Counter(rows_of_spark(written.select(*key))) == Counter(rows_of_spark(want.select(*key)))
 
 
+def test_the_whole_run_reports_the_updated_tables_and_repeats(spark, odd, tmp_path):
+    tables = ["country_profiles", "case_weeks", "icu_weeks"]
+    wh, t = warehouse(spark, odd, str(tmp_path), tables), Tables(spark, odd)
+    run = lambda n: jobs.refresh_and_report(wh, t.country_sheet, t.weekly_feed, t.hospital_feed, str(tmp_path / n), str(tmp_path / f"out{n}"))
+    first = Counter(rows_of_spark(run("1")))
+    sizes = [wh.table(n).count() for n in tables]
+    assert all(size > getattr(t, n).count() for n, size in zip(tables, sizes, strict=True))
+    assert not Counter(rows_of_spark(report.icu_case_panel(spark, odd))) - first
+    assert first == Counter(rows_of_spark(report.panel(*[wh.table(n) for n in tables])))
+    assert Counter(rows_of_spark(run("2"))) == first and [wh.table(n).count() for n in tables] == sizes
+
+
 def test_stored_tables_created_once_and_kept(spark, odd, tmp_path):
     first = jobs.create_stored_tables(spark, "ct_empty", str(tmp_path / "empty"))
     second = jobs.create_stored_tables(spark, "ct_empty", str(tmp_path / "empty"))
