@@ -100,6 +100,8 @@ class WordEncoder:
             self.forget()
         gc.disable()  # there are no cycles among the many small objects made here
         try:
+            if not self.spaced:  # a line break is dropped like a space, so it parts words too
+                texts = [text.replace("\n", " ") for text in texts]
             split = [text.split(" ") for text in texts]
             starts = self._library([words.pop(0) for words in split]) if self.spaced else [b""] * len(texts)
             self._learn(set().union(*split) - self.words.keys())
