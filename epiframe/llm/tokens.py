@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import os
+import re
 from array import array
 from functools import lru_cache
 from unicodedata import normalize
@@ -18,6 +19,8 @@ import regex
 from tokenizers import Tokenizer
 
 LETTERS = regex.compile(r"\p{L}+")
+#: A lone comma or full stop after a letter that no normalization changes much.
+LONE_MARK = re.compile(r"([.,])(?<=[A-Za-zÀ-ÖØ-öø-ÿ][.,])(?=[ \n])")
 #: Words of letters that the tokenizer gets as one text.
 LOT = 100
 KEPT_WORDS = 300_000
@@ -48,6 +51,8 @@ class WordEncoder:
         self.spaced, self.keep = spaced, keep
         self.words: dict[str, bytes | None] = {}
         self.tails: dict[str, bytes] = {}
+        #: Whether upper case means nothing to the tokenizer.
+        self.lower = self.tokenizer.encode("AbC").ids == self.tokenizer.encode("abc").ids
         #: Which tokens begin a word, or end one where spaces are dropped.
         self.edge = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
@@ -100,8 +105,12 @@ class WordEncoder:
             self.forget()
         gc.disable()  # there are no cycles among the many small objects made here
         try:
-            if not self.spaced:  # a line break is dropped like a space, so it parts words too
-                texts = [text.replace("\n", " ") for text in texts]
+            if not self.spaced:
+                # White space is dropped, so a line break parts words like a space, and one
+                # before a lone mark changes nothing but lets "word," be learnt as "word".
+                texts = [LONE_MARK.sub(r" \1", text).replace("\n", " ") for text in texts]
+            if self.lower:  # other letters may combine with marks, and special strings have a case
+                texts = [text.lower() if text.isascii() and "<|" not in text else text for text in texts]
             split = [text.split(" ") for text in texts]
             starts = self._library([words.pop(0) for words in split]) if self.spaced else [b""] * len(texts)
             self._learn(set().union(*split) - self.words.keys())
