@@ -212,14 +212,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         records = records.union(joined.select("file", "offset", whole))
     head = F.substring_index(F.col("content").cast("string"), END.decode(), 1)
     start = F.octet_length("head") + len(END) + 1
-    size = F.regexp_extract("head", r"(?im)^content-length:[ \t]*(\d+)", 1).cast("int")
+    size = F.regexp_extract("head", r"(?imd)^content-length:[ \t]*(\d+)", 1).cast("int")
     found = records.withColumn("head", head).withColumn("payload", F.substring("content", start, size))
     return found.where(F.length("payload") == size).select("file", "offset", "head", "payload")
 
 
 def head_field(name: str) -> Column:
-    """A named field of a record's head; null if it has none."""
-    return F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
+    """A named field of a record's head; null if it has none. Only line feeds part fields:
+    an address may hold other line ends of Unicode."""
+    return F.nullif(F.regexp_extract("head", rf"(?imd)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
 def base32_sha1(content: Column) -> Column:
