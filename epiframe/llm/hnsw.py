@@ -27,6 +27,15 @@ FAN = 16
 BEAM = 160
 
 
+def compact(points: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """`rows`, by default the points, in single precision. They are centred and scaled by
+    the points first, so that very large, tiny or far-off vectors keep their differences."""
+    largest = np.abs(points).max() or 1.0
+    middle = (points / largest).mean(axis=0)
+    spread = np.abs(points / largest - middle).max() or 1.0
+    return np.clip(((points if rows is None else rows) / largest - middle) / spread, -1e15, 1e15).astype(np.float32)
+
+
 def _nearest(points: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     """Places in `among` of the `count` nearest, nearest first, for each point."""
     out = []
@@ -150,7 +159,7 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
 
     def built(table: pa.Table) -> pa.Table:
         points = np.array(table["embedding"].to_pylist(), np.float64)
-        layers = Graph(points.astype(np.float32)).layers
+        layers = Graph(compact(points)).layers
         row = {"shard": table["shard"][0].as_py(), "ids": table["ids"].to_pylist(), "vectors": points.tobytes(), "layers": [x.tobytes() for x in layers]}
         kinds = [("shard", pa.int32()), ("ids", pa.list_(pa.list_(pa.int64()))), ("vectors", pa.binary()), ("layers", pa.list_(pa.binary()))]
         return pa.Table.from_pylist([row], pa.schema(kinds))
@@ -186,7 +195,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 wanted = np.array([q["embedding"] for q in row["queries"]], np.float64)
                 points = np.frombuffer(row["vectors"], np.float64).reshape(len(row["ids"]), -1)
                 layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row["layers"]]
-                found = Graph(points.astype(np.float32), layers).search(wanted.astype(np.float32), max(BEAM, 4 * k))
+                found = Graph(compact(points), layers).search(compact(points, wanted), max(BEAM, 4 * k))
                 out = []
                 for query, vector, places in zip(row["queries"], wanted, found, strict=True):
                     places = np.unique(places)
