@@ -23,12 +23,15 @@ SIZES = (5, 6)
 CHUNK = 1 << 18
 
 
-def hashed_ngrams(text: str) -> np.ndarray:
-    """Bucket of every character n-gram of the text, one after the other.
+def prepared(text: str) -> str:
+    """The text in lower case. A space at either end makes words at the ends look like
+    words within."""
+    return f" {text.lower()} "
 
-    A space at either end makes words at the ends look like words within.
-    """
-    chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
+
+def hashed_ngrams(text: str) -> np.ndarray:
+    """Bucket of every character n-gram of a prepared text, one after the other."""
+    chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     out = []
     for size in SIZES:
         count = len(chars) - size + 1
@@ -51,8 +54,8 @@ class ToxicityModel:
     def score(self, text: str) -> float:
         """Probability that the text is toxic. Long texts go in chunks that
         overlap by an n-gram; each distinct n-gram counts once in all."""
-        found = set()
-        for start in range(0, max(1, len(text)), CHUNK):
+        found, text = set(), prepared(text)
+        for start in range(0, len(text), CHUNK):
             grams = hashed_ngrams(text[max(0, start - max(SIZES)) : start + CHUNK])
             found.update(grams[self.weights[grams] != 0].tolist())
         total = self.intercept + float(self.weights[sorted(found)].sum())
@@ -70,7 +73,7 @@ def fit(texts: list[str], toxic: list[int], least: int = 4, keep: int = 5_000, s
     labels = np.array(toxic, np.float64)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(weights, 10.0 if labels.sum() else -10.0)
-    grams = [np.unique(hashed_ngrams(text)) for text in texts]
+    grams = [np.unique(hashed_ngrams(prepared(text))) for text in texts]
     of = lambda label: np.concatenate([g for g, y in zip(grams, toxic, strict=True) if y == label])
     held = [np.bincount(of(label), minlength=1 << BITS) for label in (0, 1)]
     common = np.flatnonzero(held[0] + held[1] >= least)

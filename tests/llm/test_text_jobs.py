@@ -164,6 +164,15 @@ def test_archives_return_pages_that_hold_record_marks(spark, tmp_path):
     assert sum("WARC-Type: revisit" in r["head"] for r in records) == len(pages) - len(latest)
 
 
+@pytest.mark.parametrize("end", ["\u2028", "\u2029", "\x85", "\r\n", "\x0b"])
+def test_addresses_cannot_add_fields(spark, tmp_path, end):
+    # A made-up address that tries to state another length.
+    pages = spark.createDataFrame([(1, f"http://x/{end}content-length: 1{end}WARC-Type: other", "twelve bytes")], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    row = warc.described(warc.read_archives(spark, str(tmp_path / "w"))).first()
+    assert (row.page_id, row.payload_bytes, row.record_type, row.refers_to) == (1, 12, "response", None)
+
+
 def test_archived_payloads_are_measured_and_hashed_as_read_back(spark, tmp_path):
     pages = spark.createDataFrame([(1, None, "same"), (2, None, "same"), (3, None, "é"), (4, None, None)], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"))
@@ -177,8 +186,9 @@ def test_archived_payloads_are_measured_and_hashed_as_read_back(spark, tmp_path)
     assert found(damaged) == {i: whole[1] if i == 1 else (7, digest(b"damaged")) for i in whole}
 
 
-def test_neighbours_match_an_exhaustive_search(spark):
-    points = np.random.default_rng(1).normal(size=(1500, 16))
+@pytest.mark.parametrize("scale, shift", [(1, 0), (1e20, 0), (1e-25, 0), (1, 1e4)])
+def test_neighbours_match_an_exhaustive_search(spark, scale, shift):
+    points = np.random.default_rng(1).normal(size=(1500, 16)) * scale + shift
     points[700:760] = points[3]
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
@@ -200,6 +210,16 @@ def test_toxicity_holds_on_unseen_texts():
     assert toxicity.fit([], []).score("") < 0.3
 
 
+def test_long_texts_score_alike_however_they_are_cut(monkeypatch):
+    rng = random.Random(4)  # invented insults among invented words
+    rows = [(prose(rng, 60) + " vilefool" * (i % 2), i % 2) for i in range(80)]
+    model = toxicity.fit([t for t, _ in rows], [y for _, y in rows])
+    texts = ["xvilefoolx", "vilefool", "", *(t for t, _ in rows[:20])]
+    whole = [model.score(t) for t in texts]
+    monkeypatch.setattr(toxicity, "CHUNK", 7)
+    assert [model.score(t) for t in texts] == whole
+
+
 def test_toxicity_learns_from_one_text_of_each_id(spark):
     docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other"), (3, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
