@@ -29,7 +29,7 @@ from ..schemas import (
     WEEKLY_KEY,
     names,
 )
-from ..session import finished
+from ..session import exists, finished, leave_mark, marked_at
 from ..sources import feeds, sheet
 from .report import icu_case_panel, panel, peak_rows, scatter_points
 
@@ -151,18 +151,31 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
 def _insert_once(wh: Warehouse, rows: DataFrame, table: str, run: str) -> None:
     """Append the saved rows of a run, also if the run was stopped and repeated.
 
-    The table's size before the first attempt is kept beside the saved rows. It tells
-    whether an earlier attempt already appended the rows. Only one load at a time
-    may write to a table.
+    Marks beside the saved rows tell that the append began and that it ended. After a
+    stop between the two, only the files that the table gained since then are counted,
+    so no load reads the stored history for this. Only one load at a time may write to
+    a table.
     """
-    path = f"{run}-size-before-{table}"
-    if not finished(wh.spark, path):
-        wh.table(table).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    before, now, added = wh.spark.read.parquet(path).first()[0], wh.table(table).count(), rows.count()
-    if now == before:
+    spark, began, ended = wh.spark, f"{run}-began-{table}", f"{run}-ended-{table}"
+    if exists(spark, ended):
+        return
+    found = 0
+    if exists(spark, began):
+        spark.catalog.refreshTable(wh.name(table))
+        since = F.timestamp_millis(F.lit(marked_at(spark, began)))
+        found = wh.table(table).where(F.col("_metadata.file_modification_time") >= since).count()
+    else:
+        leave_mark(spark, began)
+    if found == 0:
         rows.write.insertInto(wh.name(table))
-    elif now != before + added:
-        raise RuntimeError(f"{table} has {now} rows where {before} or {before + added} were expected")
+    elif found != rows.count():
+        raise RuntimeError(f"{table} gained {found} rows since this load began, not its {rows.count()}")
+    leave_mark(spark, ended)
+
+
+def _run_path(run_dir: str, load_id: str) -> str:
+    """Where a load saves what it appends: the same place when it is repeated."""
+    return f"{run_dir}/appended-{load_id.rpartition('#')[2]}"
 
 
 def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], run_dir: str,
@@ -186,7 +199,7 @@ def _load_feed(wh: Warehouse, parsed: DataFrame, target: str, keys: list[str], r
     )
     # A repeated run appends what its first attempt chose: by now the stored keys
     # may hold those very rows.
-    path = f"{run_dir}/appended-{load_id.rpartition('#')[2]}"
+    path = _run_path(run_dir, load_id)
     if not finished(spark, path):
         out.write.mode("overwrite").parquet(path)
         if counts is not None:
@@ -230,8 +243,9 @@ def load_hospital_records(wh: Warehouse, landing: DataFrame, run_dir: str, load_
 def load_countries(wh: Warehouse, sheet_lines: DataFrame, run_dir: str, load_id: str | None = None,
                    quarantine: bool = True) -> DataFrame:
     """Append valid sheet lines whose untrimmed name was not stored before the
-    run; repeats within the sheet all go in, a differently padded name is new."""
-    spark = wh.spark
+    run; repeats within the sheet all go in, a differently padded name is new.
+    A stopped load that is repeated with its `load_id` ends as an unbroken one."""
+    spark, load_id = wh.spark, load_id or uuid.uuid4().hex
     wh.ensure_stored("country_profiles")
     parsed = sheet.parse_country_sheet(sheet_lines, keep_raw=True)
     if quarantine:
@@ -244,22 +258,25 @@ def load_countries(wh: Warehouse, sheet_lines: DataFrame, run_dir: str, load_id:
     not_loaded = named.unionByName(unnamed)
     stored_names = wh.table("country_profiles").select("country").where(F.col("country").isNotNull())
     new = not_loaded.join(stored_names, "country", "left_anti").select(
-        "sheet_file", "line_no", *names(COUNTRY_PROFILES), F.lit(load_id or uuid.uuid4().hex).alias("load_id")
+        "sheet_file", "line_no", *names(COUNTRY_PROFILES), F.lit(load_id).alias("load_id")
     )
-    path = f"{run_dir}/appended_countries"
-    new.write.mode("overwrite").parquet(path)
+    path = _run_path(run_dir, load_id)
+    if not finished(spark, path):
+        new.write.mode("overwrite").parquet(path)
     appended = spark.read.parquet(path)
-    appended.select(*names(COUNTRY_PROFILES)).write.insertInto(wh.name("country_profiles"))
-    appended.write.insertInto(wh.name(ledger))
+    _insert_once(wh, appended.select(*names(COUNTRY_PROFILES)), "country_profiles", path)
+    _insert_once(wh, appended, ledger, path)
     return appended.drop("load_id")
 
 
-def load_cases_and_countries(wh: Warehouse, sheet_lines: DataFrame, landing: DataFrame, run_dir: str) -> DataFrame:
+def load_cases_and_countries(wh: Warehouse, sheet_lines: DataFrame, landing: DataFrame, run_dir: str,
+                             load_id: str | None = None) -> DataFrame:
     """The whole weekly load: tables created if absent, new sheet countries
-    appended, then new weekly keys; returns the appended weekly rows."""
+    appended, then new weekly keys; returns the appended weekly rows. Repeat a
+    stopped load with the same `run_dir` and `load_id`."""
     wh.ensure_stored("country_profiles", "case_weeks")
-    load_countries(wh, sheet_lines, f"{run_dir}/countries")
-    return load_weekly(wh, landing, f"{run_dir}/weekly")
+    load_countries(wh, sheet_lines, f"{run_dir}/countries", load_id)
+    return load_weekly(wh, landing, f"{run_dir}/weekly", load_id)
 
 
 def quarantine_rejected_records(spark: SparkSession, weekly_landing: DataFrame, hospital_landing: DataFrame,
@@ -318,12 +335,13 @@ def publish_report_data_sets(spark: SparkSession, folder: str, out: str) -> Data
 
 
 def refresh_and_report(wh: Warehouse, sheet_lines: DataFrame, weekly_landing: DataFrame, hospital_landing: DataFrame,
-                       run_dir: str, out: str) -> DataFrame:
+                       run_dir: str, out: str, load_id: str | None = None) -> DataFrame:
     """The whole run: load the sheet and both feeds into the stored tables, then publish the
     report of the updated tables below `out`. Returns its panel. A second run on the same
-    landing appends nothing and publishes the same rows."""
-    load_cases_and_countries(wh, sheet_lines, weekly_landing, run_dir)
-    load_hospital_records(wh, hospital_landing, f"{run_dir}/hospital")
+    landing appends nothing and publishes the same rows. Repeat a stopped run with the same
+    `run_dir` and `load_id`."""
+    load_cases_and_countries(wh, sheet_lines, weekly_landing, run_dir, load_id)
+    load_hospital_records(wh, hospital_landing, f"{run_dir}/hospital", load_id)
     return publish_panel(panel(*[wh.table(t) for t in ("country_profiles", "case_weeks", "icu_weeks")]), out)
 
 

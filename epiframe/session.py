@@ -51,10 +51,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path as it names it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    files, place = _file(spark, path)
+    return files.exists(place)
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file at `path`, to be found by a later run."""
+    files, place = _file(spark, path)
+    files.createNewFile(place)
+
+
+def marked_at(spark: SparkSession, path: str) -> int:
+    """When the mark at `path` was made, in milliseconds of the file system's clock."""
+    files, place = _file(spark, path)
+    return files.getFileStatus(place).getModificationTime()
 
 
 def finished(spark: SparkSession, path: str) -> bool:

@@ -144,6 +144,52 @@ def test_a_stopped_load_ends_as_an_unbroken_one(spark, tmp_path, monkeypatch, st
     assert refresh.appended_by_stream(wh, "case_weeks", progress).count() == 2
 
 
+def stop_at(monkeypatch, mark):
+    """Loads fail where they would leave the mark that ends in `mark`."""
+    leave = jobs.leave_mark
+
+    def stop(spark, path):
+        if path.endswith(mark):
+            raise RuntimeError("stopped")
+        leave(spark, path)
+
+    monkeypatch.setattr(jobs, "leave_mark", stop)
+    return lambda: monkeypatch.setattr(jobs, "leave_mark", leave)
+
+
+@pytest.mark.parametrize("mark", ["began-country_profiles", "ended-country_profiles", "began-country_load_log", "ended-country_load_log"])
+def test_a_stopped_country_load_repeats_exactly(spark, tmp_path, monkeypatch, mark):
+    wh = jobs.Warehouse(spark, f"countries_{mark.replace('-', '_')}", str(tmp_path / "wh"))
+    schema = "sheet_file string, line_no int, " + ", ".join(f"{c} string" for c in SHEET_COLUMNS)
+
+    def load(file, *countries):
+        rows = [(file, n, c) + (None,) * (len(SHEET_COLUMNS) - 1) for n, c in enumerate(countries, start=2)]
+        return jobs.load_countries(wh, spark.createDataFrame(rows, schema), str(tmp_path / "run"), load_id=file)
+
+    load("first.csv", "A", None)
+    resume = stop_at(monkeypatch, mark)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load("second.csv", "A", "B", "B", None)
+    resume()
+    for _ in range(2):
+        assert sorted(str(r.country) for r in load("second.csv", "A", "B", "B", None).collect()) == ["B", "B", "None"]
+    assert sorted(str(r.country) for r in wh.table("country_profiles").collect()) == ["A", "B", "B", "None", "None"]
+    assert wh.table("country_load_log").count() == 5
+
+
+def test_a_feed_load_stopped_after_its_append_appends_once(spark, tmp_path, monkeypatch):
+    wh = jobs.Warehouse(spark, "stopped_late", str(tmp_path / "wh"))
+    root, progress = tmp_path / "landing", str(tmp_path / "progress")
+    land(root / "a.json", '"A"', "null")
+    resume = stop_at(monkeypatch, "ended-case_weeks")
+    with pytest.raises(Exception):
+        refresh.refresh_case_weeks(spark, wh, str(root), progress)
+    assert wh.table("case_weeks").count() == 2
+    resume()
+    refresh.refresh_case_weeks(spark, wh, str(root), progress)
+    assert wh.table("case_weeks").count() == 2 and refresh.appended_by_stream(wh, "case_weeks", progress).count() == 2
+
+
 def test_database_reads_are_spread_over_tasks(spark):
     url = "jdbc:derby:memory:epiframe_spread;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
