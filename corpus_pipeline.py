@@ -13,7 +13,7 @@ from epiframe.llm.ngram_join import near_duplicates
 from epiframe.llm.packing import pack_documents
 from epiframe.llm.repeated_passages import remove_repeats
 from epiframe.llm.simhash_leaks import find_leaks
-from epiframe.llm.storage import BATCH_ROWS, saved, text_key
+from epiframe.llm.storage import BATCH_ROWS, saved, small_batches, text_key
 from epiframe.llm.tokens import tokenizer_path
 from epiframe.llm.toxicity import fit_toxicity, toxicity
 from epiframe.tables import read_table
@@ -23,8 +23,9 @@ PASSAGE_BYTES = 250
 
 
 def _whole_texts(spark: SparkSession) -> None:
-    """Send few rows at once to Python for the rest of the session: texts are long,
-    and workers keep the memory of their largest batch from stage to stage."""
+    """Send few rows at once to Python until the stage's rows are written: texts are
+    long, and workers keep the memory of their largest batch from stage to stage.
+    `run` puts the session's own setting back; whoever calls a stage alone does that."""
     spark.conf.set(BATCH_ROWS, 500)
 
 
@@ -102,6 +103,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages in turn over the documents of `folder`."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, folder), name)
     return docs
