@@ -72,3 +72,11 @@ def test_stages_accept_no_documents(spark, folder):
     docs = spark.read.parquet(f"{path}/documents.parquet").limit(0)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, path).count() == 0
+
+
+def test_a_run_leaves_the_session_as_it_was(spark, folder, monkeypatch):
+    path, _ = folder
+    monkeypatch.setattr(pipeline, "STAGES", pipeline.STAGES[-1:])
+    spark.conf.set(pipeline.BATCH_ROWS, 900)
+    assert pipeline.run(spark, path).count() > 0 and spark.conf.get(pipeline.BATCH_ROWS) == "900"
+    spark.conf.unset(pipeline.BATCH_ROWS)
