@@ -75,6 +75,13 @@ def test_plans_stay_in_the_jvm_and_avoid_products(spark, tiny):
             assert bad not in plan, (q.__name__, bad)
 
 
+def test_labels_are_matched_once(spark):
+    labels = spark.createDataFrame([("2020-W53",), ("2021-53",), ("2021-01",), ("2021-W1",)], "label string")
+    week = labels.select("label", weeks.plain_week_label("label").alias("week"))
+    assert [r.week for r in week.collect()] == ["2020-53", None, "2021-01", None]
+    assert weeks.monday_of_label("label")._jc.toString().upper().count("RLIKE") == 1
+
+
 def test_week_filter_reaches_the_scan(spark, tiny):
     plan = _plan(analytics.filter_week_of_date(spark, tiny))
     assert "PushedFilters: [IsNotNull(year_week), EqualTo(year_week,2020-31)]" in plan
