@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiframe.functions import weeks
 from epiframe.operators.loading import first_in_feed_order
 from epiframe.operators.ranking import argmax_row_per_group, with_position
-from epiframe.plans import analytics, audits, hospital, report
+from epiframe.plans import analytics, audits, history, hospital, report
 
 START = dt.date(1990, 1, 1)
 END = dt.date(2040, 12, 31)
@@ -82,6 +82,10 @@ def test_labels_are_matched_once(spark):
     assert weeks.monday_of_label("label")._jc.toString().upper().count("RLIKE") == 1
 
 
+def test_icu_weeks_are_not_broadcast_by_their_size_on_disk(spark, tiny):
+    assert "Broadcast" not in _plan(history.icu_lag_behind_cases(spark, tiny))
+
+
 def test_week_filter_reaches_the_scan(spark, tiny):
     plan = _plan(analytics.filter_week_of_date(spark, tiny))
     assert "PushedFilters: [IsNotNull(year_week), EqualTo(year_week,2020-31)]" in plan
