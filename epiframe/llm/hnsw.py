@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from epiframe.llm.storage import saved
+from epiframe.llm.storage import saved, slices
 from epiframe.tables import read_table
 
 SHARD = 8_192
@@ -190,8 +190,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(0, shards - 1)))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
+        for one in slices(batches, 1):
+            for row in one.to_pylist():
                 wanted = np.array([q["embedding"] for q in row["queries"]], np.float64)
                 points = np.frombuffer(row["vectors"], np.float64).reshape(len(row["ids"]), -1)
                 layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row["layers"]]
@@ -206,7 +206,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 kinds = (pa.int64(), pa.int64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
 
-    found = asked.join(index, "shard").select("queries", "ids", "vectors", "layers").mapInArrow(search, NEIGHBOURS)
+    # Every shard meets every query. Neither side may be broadcast: that would gather
+    # a copy of the queries for each shard, or the whole index, on the driver.
+    found = asked.hint("merge").join(index.hint("merge"), "shard").select("queries", "ids", "vectors", "layers").mapInArrow(search, NEIGHBOURS)
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -202,6 +202,13 @@ def test_neighbours_match_an_exhaustive_search(spark, scale, shift):
     assert len(found) == 15 and hits >= 0.9 * 150
 
 
+def test_queries_meet_the_index_without_a_broadcast(spark):
+    rows = [(i, [float(i % 7 + 1), float(i)]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = hnsw.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_holds_on_unseen_texts():
     rng = random.Random(3)  # invented insults among invented words
     rows = [(prose(rng, 60) + (f" {rng.choice(['vilefool', 'scumbrain'])} " if i % 3 == 0 else " ") + prose(rng, 60), int(i % 3 == 0)) for i in range(300)]
